@@ -228,3 +228,21 @@ def user_event_activity(spark: SparkSession, data_dir: str, out_dir: str | None
     path = out_dir or run_dir(spark, "user_activity")
     stores.write_table(out, path)
     return spark.read.parquet(path)
+
+
+def text_event_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts with a time but no usable link (no link, a null first link, or
+    no URL match) assigned to the most likely event of their lookback week,
+    by text similarity to the posts the URL match linked to each event."""
+    from storyhook.operators.text_match import assign, train
+
+    p = _posts_with_match(spark, data_dir)
+    linked = p.where(F.col("event_id").isNotNull())
+    model = train(linked.select("text", "event_id", "event_date"))
+    unlinked = p.where(F.col("posted_at").isNotNull() & F.col("event_id").isNull()).select(
+        "file_name", "line_no", "post_id", "posted_at", "text"
+    )
+    best = assign(unlinked, model)
+    return unlinked.join(best, ["file_name", "line_no"]).select(
+        "file_name", "line_no", "post_id", "posted_at", "event_id", "score"
+    )
