@@ -57,10 +57,14 @@ def line_check(lines: DataFrame, n_fields: int) -> DataFrame:
 
 
 def distinct_lines(df: DataFrame) -> DataFrame:
-    """One row per ``(file_name, line_no)``. Copies are identical, so any
-    survivor will do; callers project first so the shuffle carries only the
-    parsed columns they need."""
-    return df.dropDuplicates(["file_name", "line_no"])
+    """One row per ``(file_name, line_no)``.
+
+    Rows equal in ``(file_name, line_no)`` are copies of one line, so their
+    parsed values are equal too and a plain ``distinct`` over the projected
+    columns keeps exactly one row per line. Unlike keeping the first of
+    several string columns, it runs as a hash aggregate (partial, map-side)
+    and the shuffle carries only the parsed columns callers asked for."""
+    return df.distinct()
 
 
 def scan_events(lines: DataFrame, n_fields: int = EVENT_FIELDS) -> DataFrame:

@@ -18,8 +18,13 @@ CATALOG_SCHEMA = (
 
 
 def append_catalog(catalog: DataFrame, path: str) -> None:
-    """Append catalog rows to the table at ``path``, partitioned by date."""
-    catalog.write.mode("append").partitionBy("event_date").parquet(path)
+    """Append catalog rows to the table at ``path``, partitioned by date.
+
+    Rows are first range-partitioned on ``(event_date, event_id)``: each task
+    then writes a few contiguous dates instead of a file for every date it
+    happens to hold, and a busy date is still split across tasks by id."""
+    laid_out = catalog.repartitionByRange("event_date", "event_id")
+    laid_out.write.mode("append").partitionBy("event_date").parquet(path)
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
