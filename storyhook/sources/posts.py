@@ -75,3 +75,15 @@ def expand_urls(posts: DataFrame) -> DataFrame:
     )
 
 
+
+
+def read_post_files(spark, root: str, pattern: str = "*.jsonl"):
+    """Raw post lines ``(file_name, line)`` from JSON-lines capture files
+    under ``root`` (any Hadoop file system). The files are read as text so a
+    broken line stays a row that :func:`scan_posts` marks invalid instead of
+    failing the read; a text scan has no line numbers."""
+    df = spark.read.option("pathGlobFilter", pattern).text(root)
+    return df.select(
+        F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file_name"),
+        F.col("value").alias("line"),
+    )
