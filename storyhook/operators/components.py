@@ -26,7 +26,8 @@ def connected_components(membership: DataFrame, max_rounds: int = MAX_ROUNDS) ->
     """``(event_id, cluster_id)`` for every event of ``membership``
     ``(event_id, url)``; ``cluster_id`` is the smallest event id of the
     component."""
-    edges = membership.select("event_id", "url").distinct()
+    # Every round reads the edges twice: materialize them once.
+    edges = membership.select("event_id", "url").distinct().checkpoint()
     labels = edges.select("event_id").distinct().withColumn("label", F.col("event_id")).checkpoint()
     total = _label_sum(labels)
     for _ in range(max_rounds):
