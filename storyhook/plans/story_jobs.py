@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 
 from storyhook.operators.components import connected_components
 from storyhook.plans.common import events, mentions
-from storyhook.session import shared_dir
 
 
 def story_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event of either feed with the smallest event id of its story and
     the story's size. Only URLs shared by two or more events become edges."""
-    shared_dir(spark)  # checkpoints of the rounds go to the shared folder
     ev = events(spark, data_dir)
     me = mentions(spark, data_dir)
     nodes = ev.select("event_id").unionByName(me.select("event_id")).distinct()

@@ -2,8 +2,8 @@
 
 Jobs that store a table or cut lineage write under the folder the cluster
 names in ``spark.checkpoint.dir`` (or the one set with
-``SparkContext.setCheckpointDir``), which every executor can reach. No job
-writes to a machine-local temporary folder.
+``SparkContext.setCheckpointDir``), else under the warehouse. Every executor
+can reach both; no job writes to a machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -30,18 +30,10 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder of the cluster, from ``spark.checkpoint.dir``."""
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
-        if d:
-            spark.sparkContext.setCheckpointDir(d)
-            d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: point it at a folder every executor can reach"
-        )
-    return d.rstrip("/")
+    """The folder all executors share: the cluster's ``spark.checkpoint.dir``,
+    or a folder of the warehouse where that is not set."""
+    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    return (d or f"{spark.conf.get('spark.sql.warehouse.dir')}/storyhook-jobs").rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
