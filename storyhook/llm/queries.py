@@ -6,10 +6,12 @@ Each function takes a session and the folder with ``documents``, ``labels``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storyhook.llm import exact_dedup, host_reputation, phrase_index, secret_ledger, warc
+from storyhook.llm import exact_dedup, host_reputation, parity_join, phrase_index, quality_model, secret_ledger, sentence_pieces, token_rollups, warc
 from storyhook.llm.host_reputation import ALLOW, BLOCK, UrlRule
 from storyhook.session import run_dir
 from storyhook.sources.tables import read_table
@@ -22,6 +24,53 @@ URL_RULES = (
     UrlRule(BLOCK, "net", "/fr/"),
 )
 ARCHIVED_AT = "2025-01-01T00:00:00Z"
+# Documents that score lower are of poor quality.
+MIN_QUALITY = 0.3
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file of the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def is_held_out(doc_id: Column) -> Column:
+    """Documents whose label no model learns from, about a fifth."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+
+
+def quality_scores(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Scores of ``docs`` by a model fitted on the labelled documents."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out(F.col("doc_id"))).select("doc_id", F.col("quality").alias("good"))
+    return quality_model.score(docs, quality_model.train(read_table(spark, data_dir, "documents"), labels))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score between 0 and 1 for every document."""
+    scored = quality_scores(spark, read_table(spark, data_dir, "documents"), data_dir)
+    return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"))
+
+
+def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents and tokens by source and language, from a new store that all
+    documents are committed to."""
+    store = run_dir(spark, "token-totals")
+    tokenizer = token_rollups.Tokenizer("byte_bpe_50k", tokenizer_file("byte_bpe_50k.tiktoken"))
+    docs = read_table(spark, data_dir, "documents").withColumn("deleted", F.lit(False))
+    token_rollups.commit_batch(docs, store, "all-documents", tokenizer)
+    return token_rollups.totals(spark, store)
+
+
+def encoded(docs: DataFrame) -> DataFrame:
+    """``docs`` as piece ids, and whether these decode to the text."""
+    vocabulary = sentence_pieces.load_vocabulary(tokenizer_file("piece_bpe_32k.model"))
+    decoded = sentence_pieces.decode(sentence_pieces.encode(docs, vocabulary), vocabulary)
+    restored = F.coalesce("text", F.lit("")) == F.col("decoded")
+    return decoded.select("doc_id", F.size("token_ids").alias("n_tokens"), restored.alias("restored"), "token_ids")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as piece ids, and whether they decode to its text."""
+    return encoded(read_table(spark, data_dir, "documents"))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,14 +111,18 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document repeats passages of the benchmark."""
-    docs = read_table(spark, data_dir, "documents")
+def phrase_matches(spark: SparkSession, docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Matches of the test ``items`` in ``docs``, summed up per document."""
     path = run_dir(spark, "phrase-index")
-    phrase_index.test_phrases(read_table(spark, data_dir, "benchmark")).write.parquet(f"{path}/phrases")
+    phrase_index.test_phrases(items).write.parquet(f"{path}/phrases")
     phrases = spark.read.parquet(f"{path}/phrases")
     index = phrase_index.build_index(docs, phrases, path)
-    found = phrase_index.contamination(phrase_index.find_phrases(docs, index, phrases))
+    return phrase_index.contamination(phrase_index.find_phrases(docs, index, phrases))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats passages of the benchmark."""
+    found = phrase_matches(spark, read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     return found.select(
         "doc_id",
         "n_words",
@@ -78,3 +131,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word runs."""
+    return parity_join.similar_groups(read_table(spark, data_dir, "documents"), words=3, percent=90)
