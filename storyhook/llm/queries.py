@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storyhook.llm import exact_dedup, host_reputation, parity_join, phrase_index, quality_model, secret_ledger, sentence_pieces, token_rollups, warc
+from storyhook.llm import exact_dedup, host_reputation, parity_join, phrase_index, quality_model, repeated_passages, secret_ledger, sentence_pieces, token_rollups, warc
 from storyhook.llm.host_reputation import ALLOW, BLOCK, UrlRule
 from storyhook.session import run_dir
 from storyhook.sources.tables import read_table
@@ -136,3 +136,11 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word runs."""
     return parity_join.similar_groups(read_table(spark, data_dir, "documents"), words=3, percent=90)
+
+
+def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 50 bytes or more
+    that an earlier document has."""
+    left = repeated_passages.remove_repeats(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
