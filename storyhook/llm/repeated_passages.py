@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storyhook.llm.text_arrays import buffers, chunks, mix
+from storyhook.session import run_dir
 
 LENGTH = 50
 # Bits of the filter that tells repeated samples. Its size is fixed because
@@ -252,7 +253,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     named = texts.where("doc_id is not null")
     sorted_runs = _candidates(named, length, _repeated(named, length)).repartition("core").sortWithinPartitions("core", "doc")
-    spans = sorted_runs.mapInArrow(_settle(length), "doc long, start long, end long")
+    # Stored before the texts are joined, so the runs' shuffle files can go.
+    path = run_dir(docs.sparkSession, "repeated-passages")
+    sorted_runs.mapInArrow(_settle(length), "doc long, start long, end long").write.parquet(path)
+    spans = docs.sparkSession.read.parquet(path)
     by_doc = spans.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return (
         texts.join(by_doc, texts["doc_id"] == by_doc["doc"], "left")
