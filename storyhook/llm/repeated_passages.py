@@ -157,18 +157,19 @@ def _candidates(docs: DataFrame, length: int, bits: np.ndarray) -> DataFrame:
             found, doc = {k: v[order] for k, v in found.items()}, doc[order]
             first = doc[np.maximum.accumulate(np.where(fresh, np.arange(len(doc)), 0))]
             settled = doc > first
-            size = np.where(settled, 0, found["strings"] + length - 1)
-            ends = np.concatenate([[0], np.cumsum(size)])
-            content = data[np.arange(ends[-1]) + np.repeat(found["at"] - ends[:-1], size)]
-            at = found["at"] - offsets[found["row"]]
             # Settled rows go anywhere, evenly.
             core = np.where(settled, mix(found["name"] + doc.view(np.uint64)), found["core"])
-            missing = np.packbits(~settled, bitorder="little")
-            bytes_ = pa.Array.from_buffers(pa.binary(), len(doc), [pa.py_buffer(missing), pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(content)])
-            columns = [pa.array(core.view(np.int64)), pa.array(doc), pa.array(at), pa.array(found["strings"].astype(np.int32)), bytes_]
-            table = pa.RecordBatch.from_arrays(columns, ["core", "doc", "at", "strings", "content"])
-            for i in range(0, len(table), 100_000):
-                yield table.slice(i, 100_000)
+            at = found["at"] - offsets[found["row"]]
+            # Contents are gathered a few rows at a time to bound the memory.
+            for i in range(0, len(doc), 20_000):
+                part = slice(i, i + 20_000)
+                size = np.where(settled[part], 0, found["strings"][part] + length - 1)
+                ends = np.concatenate([[0], np.cumsum(size)])
+                content = data[np.arange(ends[-1]) + np.repeat(found["at"][part] - ends[:-1], size)]
+                present = np.packbits(~settled[part], bitorder="little")
+                contents = pa.Array.from_buffers(pa.binary(), len(size), [pa.py_buffer(present), pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(content)])
+                columns = [pa.array(x) for x in (core[part].view(np.int64), doc[part], at[part], found["strings"][part].astype(np.int32))]
+                yield pa.RecordBatch.from_arrays([*columns, contents], ["core", "doc", "at", "strings", "content"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "core long, doc long, at long, strings int, content binary")
 
