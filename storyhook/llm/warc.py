@@ -25,8 +25,6 @@ RESPONSE, REVISIT = "response", "revisit"
 BLANK = "\r\n\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 ID_PREFIX = "urn:record:"
-# Payload bytes per archive file, before compression.
-ARCHIVE_BYTES = 32 << 20
 RECORD_SCHEMA = "record_id long, url string, record_type string, payload_bytes long, payload_digest string, refers_to long, payload binary"
 
 
@@ -90,26 +88,19 @@ def _record_text(written_at: str) -> Column:
     )
 
 
-def write_archives(records: DataFrame, path: str, written_at: str, min_bytes: int = 0, archive_bytes: int = ARCHIVE_BYTES) -> None:
+def write_archives(records: DataFrame, path: str, written_at: str, min_bytes: int = 0) -> None:
     """Write ``records`` (``record_id, url, payload``) as deduplicated archives
     into the new folder ``path``. A null payload is stored as an empty one;
-    ids must be present and unique, since revisits refer to them."""
+    ids must be present and unique, since revisits refer to them. Each task
+    writes one archive, so Spark's partition size settings bound its size."""
     full = records.select("record_id", "url", F.coalesce("payload", F.lit("")).alias("payload"))
     headers = full.select(
         "record_id",
         F.octet_length("payload").cast("long").alias("payload_bytes"),
         payload_digest(F.col("payload")).alias("payload_digest"),
     )
-    total = headers.agg(F.coalesce(F.sum(F.col("payload_bytes") + 512), F.lit(0))).first()[0]
     resolved = full.join(resolve_revisits(headers, min_bytes), "record_id")
-    (
-        resolved.select("record_id", _record_text(written_at).alias("value"))
-        .repartition(int(total // archive_bytes) + 1, "record_id")
-        .select("value")
-        .write.option("lineSep", BLANK)
-        .option("compression", "gzip")
-        .text(path)
-    )
+    resolved.select(_record_text(written_at).alias("value")).write.option("lineSep", BLANK).option("compression", "gzip").text(path)
 
 
 def _fields(head: bytes) -> dict[bytes, bytes]:
