@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storyhook.llm.columns import words
+from storyhook.session import run_dir
 
 # Words of a phrase cut from a test item.
 WINDOW_WORDS = 10
@@ -66,9 +67,12 @@ def _rarest_terms(index: DataFrame, phrases: DataFrame, terms: int) -> DataFrame
 def phrase_candidates(index: DataFrame, phrases: DataFrame, terms: int = 2) -> DataFrame:
     """Places ``doc, start, phrase`` where the ``terms`` rarest terms of a
     phrase all stand at their offsets. No occurrence is missed."""
-    rarest = _rarest_terms(index, phrases, terms).withColumn("key", F.xxhash64("phrase"))
+    # Stored, so that Spark knows its size when it plans the join and need not
+    # shuffle the index for a small set of phrases.
+    path = run_dir(index.sparkSession, "rarest-terms")
+    _rarest_terms(index, phrases, terms).withColumn("key", F.xxhash64("phrase")).drop("phrase").write.parquet(path)
     return (
-        index.join(rarest.drop("phrase"), "term")
+        index.join(index.sparkSession.read.parquet(path), "term")
         .select("doc", "key", (F.col("pos") - F.col("offset")).alias("start"), "needed")
         .where(F.col("start") >= 0)
         .groupBy("doc", "key", "start", "needed")
@@ -90,10 +94,12 @@ def find_phrases(docs: DataFrame, index: DataFrame, phrases: DataFrame, id_col:
     places = phrase_candidates(index, phrases)
     by_doc = places.groupBy("doc").agg(F.collect_list(F.struct("start", "size", "phrase", "items")).alias("places"))
     none = F.expr("array()").cast(by_doc.schema["places"].dataType)
-    texts = docs.select(F.col(id_col), words(F.col(text_col)).alias("words"))
     same = lambda m: F.array_join(F.slice("words", m["start"] + 1, m["size"]), " ") == m["phrase"]
-    return texts.join(by_doc, F.col(id_col).eqNullSafe(F.col("doc")), "left").select(
-        id_col, F.size("words").alias("n_words"), F.filter(F.coalesce("places", none), same).alias("matches")
+    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
+    return (
+        texts.join(by_doc, F.col("_id").eqNullSafe(F.col("doc")), "left")
+        .select("_id", words(F.col("_text")).alias("words"), F.coalesce("places", none).alias("places"))
+        .select(F.col("_id").alias(id_col), F.size("words").alias("n_words"), F.filter("places", same).alias("matches"))
     )
 
 
