@@ -114,8 +114,9 @@ def sketch(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_shingles long, node long, keys array<long>")
 
 
-def _differences(pairs: DataFrame, words: int) -> DataFrame:
-    """Shingles that only one of ``text`` and ``leader_text`` has."""
+def _differences(pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Shingles that only one of ``text`` and ``leader_text`` has. A document
+    that met nobody but the leader is left out unless the two are linked."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         leaders: dict[int, np.ndarray] = {}
@@ -123,17 +124,22 @@ def _differences(pairs: DataFrame, words: int) -> DataFrame:
             out: dict[str, list] = {"leader": [], "node": [], "n": [], "differs": []}
             members = _sets(batch.column("text"), words)
             heads = batch.column("leader").to_pylist()
-            for i, (leader, node, own) in enumerate(zip(heads, batch.column("node").to_pylist(), members)):
+            crowds = batch.column("crowd").to_pylist()
+            for i, (leader, node, own, crowd) in enumerate(zip(heads, batch.column("node").to_pylist(), members, crowds)):
                 if leader not in leaders:
                     # Rows of a leader come together after the join.
                     leaders = {leader: next(_sets(batch.column("leader_text").slice(i, 1), words))}
+                differs = np.setxor1d(own, leaders[leader], True)
+                union = (len(own) + len(leaders[leader]) + len(differs)) // 2
+                if not crowd and 100 * (union - len(differs)) < percent * union:
+                    continue
                 out["leader"].append(leader)
                 out["node"].append(node)
                 out["n"].append(len(own))
-                out["differs"].append(np.setxor1d(own, leaders[leader], True).tobytes())
+                out["differs"].append(differs.tobytes())
             yield pa.RecordBatch.from_pydict(out, schema=pa.schema([("leader", pa.int64()), ("node", pa.int64()), ("n", pa.int64()), ("differs", pa.binary())]))
 
-    return pairs.select("leader", "node", "text", "leader_text").mapInArrow(run, "leader long, node long, n long, differs binary")
+    return pairs.select("leader", "node", "crowd", "text", "leader_text").mapInArrow(run, "leader long, node long, n long, differs binary")
 
 
 def _sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -227,14 +233,14 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     meetings = stored(keys.join(shared, "key").distinct(), "meetings")
     # The document that meets most others leads: few leaders, small differences.
     popular = meetings.groupBy("node").agg(F.count("*").alias("n"))
-    leaders = meetings.join(popular, "node").groupBy("key").agg(F.max(F.struct("n", "node"))["node"].alias("leader"))
-    pairs = stored(meetings.join(leaders, "key").select("leader", "node").distinct(), "pairs")
+    leaders = meetings.join(popular, "node").groupBy("key").agg(F.max(F.struct("n", "node"))["node"].alias("leader"), (F.count("*") > 2).alias("crowd"))
+    pairs = stored(meetings.join(leaders, "key").groupBy("leader", "node").agg(F.max("crowd").alias("crowd")), "pairs")
 
     sources = sketches.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     wanted = pairs.select("node").distinct().join(sources, "node")
     texts = stored(docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").select("node", "text"), "texts")
     compared = pairs.join(texts, "node").join(texts.select(F.col("node").alias("leader"), F.col("text").alias("leader_text")), "leader")
-    members = stored(_differences(compared, words), "differences")
+    members = stored(_differences(compared, words, percent), "differences")
     links = _blocks(members).groupBy("leader", "low", "high").applyInPandas(_links(percent), "a long, b long")
     groups = edge_components(stored(links, "links"))
 
