@@ -26,9 +26,18 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def is_one_json_value(text: Column) -> Column:
+    """Whether a text is one JSON value and nothing else. The JSON functions
+    stop reading where a value ends; text after it breaks at least one of the
+    two frames put around it here."""
+    listed = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    named = F.json_object_keys(F.concat(F.lit('{"a":'), text, F.lit("}")))
+    return F.coalesce((listed == 1) & named.isNotNull(), F.lit(False))
+
+
 def _elements(value: Column) -> Column:
     """The record as ``array<variant>``, null unless it is a JSON array."""
-    return F.try_variant_get(F.try_parse_json(value), "$", "array<variant>")
+    return F.when(is_one_json_value(value), F.try_variant_get(F.try_parse_json(value), "$", "array<variant>"))
 
 
 def _string_at(els: Column, i: int) -> Column:
@@ -42,14 +51,16 @@ def decoded_record_columns(value="value") -> dict[str, Column]:
     ``n_elements`` is the array length (null when the value is not a JSON
     array); ``post_time`` and ``text`` are elements 0 and 2 when they are JSON
     strings; ``urls`` is element 1 when it is an array (items as text, nulls
-    kept); the catalog fields are read only from 13-element records.
+    kept); the catalog fields are read only from 13-element records, and numbers
+    only from elements that are whole JSON numbers.
     """
     els = _elements(_col(value))
     n = F.when(els.isNotNull(), F.size(els))
     full = n == F.lit(ENRICHED_ARITY)
 
     def at(i: int, typ: str) -> Column:
-        return F.when(full, F.try_variant_get(F.get(els, i), "$", typ))
+        e = F.get(els, i)
+        return F.when(full & (F.schema_of_variant(e) == "BIGINT"), F.try_variant_get(e, "$", typ))
 
     return {
         "n_elements": n,

@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from storyhook.functions.text import link_host
 
-# A host list larger than this is joined with a shuffle instead of being
-# sent to every executor.
-BROADCAST_HOSTS_LIMIT = 100_000
-
 
 def host_suffixes(host_col: str = "host") -> F.Column:
     """The host and every parent domain of it: a.b.c -> [a.b.c, b.c, c]."""
@@ -26,18 +22,15 @@ def filter_domain(posts: DataFrame, url_col: str, hosts: DataFrame) -> DataFrame
     one; listed hosts are trimmed and lower-cased. An empty list keeps all.
 
     The suffix test becomes an equi-join: each host is expanded to itself and
-    its parent domains (a handful of rows) and semi-joined to the list. The
-    list is broadcast only after its size is checked.
+    its parent domains (a handful of rows) and semi-joined to the list, which
+    Spark broadcasts while it is small.
     """
     listed = hosts.select(F.lower(F.trim(F.col("host"))).alias("suffix")).where(
         F.col("suffix").isNotNull() & (F.col("suffix") != "")
     ).distinct()
     with_host = posts.withColumn("host", link_host(url_col))
-    n_listed = listed.count()
-    if n_listed == 0:
+    if listed.isEmpty():
         return with_host.select("file_name", "line_no", url_col, "host")
-    if n_listed <= BROADCAST_HOSTS_LIMIT:
-        listed = F.broadcast(listed)
     keys = with_host.where(F.col("host").isNotNull()).select(
         "file_name", "line_no", url_col, "host", F.explode(host_suffixes("host")).alias("suffix")
     )

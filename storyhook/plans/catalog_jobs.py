@@ -56,8 +56,10 @@ def drop_malformed(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Set malformed lines of both feeds aside in a quarantine table, so the
     scans go on without them; returns the quarantine."""
     path = out_dir or run_dir(spark, "quarantine")
-    stores.write_table(malformed(spark, data_dir), path, partition_by=["feed"])
-    return spark.read.parquet(path).select("feed", "file_name", "line_no", "n_fields", "reason")
+    found = malformed(spark, data_dir)
+    stores.write_table(found, path, partition_by=["feed"])
+    # Clean feeds leave a table without files to take a schema from.
+    return spark.read.schema(found.schema).parquet(path).select("feed", "file_name", "line_no", "n_fields", "reason")
 
 
 def mention_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,9 +86,9 @@ def preview_posts(spark: SparkSession, data_dir: str, n: int = PAGE_SIZE) -> Dat
 
 def head_results(spark: SparkSession, data_dir: str, n: int = PAGE_SIZE) -> DataFrame:
     """Up to ``n`` of the oldest result records, whatever their content."""
-    d = _decoded(spark, data_dir, tables.MATCH_MESSAGES)
+    oldest = messages(spark, data_dir, tables.MATCH_MESSAGES).orderBy("msg_ts", "partition", "offset").limit(n)
     full = F.col("n_elements") == ENRICHED_ARITY
-    head = d.orderBy("msg_ts", "partition", "offset").limit(n)
+    head = decode(oldest)
     return head.select(
         "partition", "offset", "msg_ts",
         F.when(full, F.col("post_time")).alias("post_time"),

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from storyhook.functions.text import null_if_empty, signed_int, signed_long
 from storyhook.functions.times import batch_time_of, parse_compact_time
@@ -142,12 +143,22 @@ def read_feed_files(
     exporter names them: ``<prefix>*.export.csv`` for events and
     ``<prefix>*.mentions.csv`` for mentions.
 
-    Returns ``(file_name, line)``; a text scan has no line numbers, so callers
-    that need them number lines when the files are landed.
+    Returns ``(file_name, line_no, line)``, the columns the scans take.
     """
     suffix = ".export.csv" if feed == EVENTS else ".mentions.csv"
-    df = spark.read.option("pathGlobFilter", f"{prefix}*{suffix}").text(root)
-    return df.select(
-        F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file_name"),
+    return numbered_lines(spark, root, f"{prefix}*{suffix}")
+
+
+def numbered_lines(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+    """Lines of text files with their 1-based number: ``file_name, line_no,
+    line``. A large file is read in blocks by several tasks; the block's start
+    and the order within it give the line's place."""
+    lines = spark.read.option("pathGlobFilter", pattern).text(root).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),
     )
+    in_file = Window.partitionBy("path").orderBy("block", "place")
+    return lines.select("file_name", F.row_number().over(in_file).alias("line_no"), "line")

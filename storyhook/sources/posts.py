@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storyhook.functions.records import is_one_json_value
 from storyhook.functions.times import parse_post_created_at, to_topic_time
-from storyhook.sources.feeds import distinct_lines
+from storyhook.sources.feeds import distinct_lines, numbered_lines
 
 # The parts of a raw post the jobs read.
 POST_SCHEMA = (
@@ -27,12 +28,11 @@ def scan_posts(lines: DataFrame, with_user: bool = False, dedupe: bool = True) -
     Columns: file_name, line_no, is_valid, id, created_at, full_text,
     expanded_urls (null items kept, in order), and ``user_id`` when asked.
     """
-    j = F.from_json(F.col("line"), POST_SCHEMA)
-    valid = F.json_object_keys(F.col("line")).isNotNull()
+    valid, j = F.col("is_valid"), F.col("post")
     cols = [
         "file_name",
         "line_no",
-        valid.alias("is_valid"),
+        "is_valid",
         F.when(valid, j["id"]).alias("id"),
         F.when(valid, j["created_at"]).alias("created_at"),
         F.when(valid, j["full_text"]).alias("full_text"),
@@ -40,7 +40,14 @@ def scan_posts(lines: DataFrame, with_user: bool = False, dedupe: bool = True) -
     ]
     if with_user:
         cols.append(F.when(valid, j["user"]["id"]).alias("user_id"))
-    out = lines.select(*cols)
+    # Parsed in a column of its own, so that each line is parsed once.
+    parsed = lines.select(
+        "file_name",
+        "line_no",
+        (F.json_object_keys("line").isNotNull() & is_one_json_value(F.col("line"))).alias("is_valid"),
+        F.from_json("line", POST_SCHEMA).alias("post"),
+    )
+    out = parsed.select(*cols)
     return distinct_lines(out) if dedupe else out
 
 
@@ -76,14 +83,9 @@ def expand_urls(posts: DataFrame) -> DataFrame:
 
 
 
-
 def read_post_files(spark, root: str, pattern: str = "*.jsonl"):
-    """Raw post lines ``(file_name, line)`` from JSON-lines capture files
+    """Raw post lines ``(file_name, line_no, line)`` from JSON-lines capture files
     under ``root`` (any Hadoop file system). The files are read as text so a
     broken line stays a row that :func:`scan_posts` marks invalid instead of
-    failing the read; a text scan has no line numbers."""
-    df = spark.read.option("pathGlobFilter", pattern).text(root)
-    return df.select(
-        F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file_name"),
-        F.col("value").alias("line"),
-    )
+    failing the read."""
+    return numbered_lines(spark, root, pattern)
