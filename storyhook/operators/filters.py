@@ -17,6 +17,11 @@ def host_suffixes(host_col: str = "host") -> F.Column:
     )
 
 
+def listed_hosts(hosts: DataFrame) -> DataFrame:
+    """The hosts of a list as ``suffix``: trimmed, lower-cased, no blanks."""
+    return hosts.select(F.lower(F.trim(F.col("host"))).alias("suffix")).where(F.col("suffix") != "").distinct()
+
+
 def filter_domain(posts: DataFrame, url_col: str, hosts: DataFrame) -> DataFrame:
     """Keep rows whose link host equals a listed host or is a subdomain of
     one; listed hosts are trimmed and lower-cased. An empty list keeps all.
@@ -25,9 +30,7 @@ def filter_domain(posts: DataFrame, url_col: str, hosts: DataFrame) -> DataFrame
     its parent domains (a handful of rows) and semi-joined to the list, which
     Spark broadcasts while it is small.
     """
-    listed = hosts.select(F.lower(F.trim(F.col("host"))).alias("suffix")).where(
-        F.col("suffix").isNotNull() & (F.col("suffix") != "")
-    ).distinct()
+    listed = listed_hosts(hosts)
     with_host = posts.withColumn("host", link_host(url_col))
     if listed.isEmpty():
         return with_host.select("file_name", "line_no", url_col, "host")

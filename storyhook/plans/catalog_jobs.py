@@ -85,23 +85,25 @@ def backfill_periods(
 ) -> DataFrame:
     """Build the catalog month by month, each month from its own batch files.
 
-    All months are computed in one plan keyed by ``period`` (the 6-digit
-    prefix of the file name), so mentions of month P only meet events of
-    month P, and each month is written to its own partition with a dynamic
-    overwrite: re-running a month replaces that month only.
+    A month is a 6-digit prefix of file names; its mentions only meet its own
+    events. Each month overwrites its own folder, so that running it again
+    replaces that month only, also when it has become empty.
     """
-    ev = events(spark, data_dir).withColumn("period", F.substring("file_name", 1, 6))
-    me = mentions(spark, data_dir).withColumn("period", F.substring("file_name", 1, 6))
-    if periods is not None:
-        for p in periods:
-            if not (len(p) == 6 and p.isdigit()):
-                raise ValueError(f"a period is a 6-digit yyyyMM prefix, got {p!r}")
-        ev = ev.where(F.col("period").isin(list(periods)))
-        me = me.where(F.col("period").isin(list(periods)))
-    rows = cat.join_rollup(cat.project_events(ev), rollup_of(me, keys=("period", "event_id")), ("period", "event_id"))
+    configure(spark)
+    ev = tables.read_table(spark, data_dir, tables.EVENT_LINES)
+    me = tables.read_table(spark, data_dir, tables.MENTION_LINES)
+    if periods is None:
+        # One short text for each month.
+        periods = [r["p"] for r in ev.select(F.substring("file_name", 1, 6).alias("p")).distinct().collect()]
     path = out_dir or run_dir(spark, "catalog_by_period")
-    stores.write_partitions(rows.select("period", *cat.CATALOG_COLUMNS), path, ["period"])
-    stored = spark.read.schema("period string, " + stores.CATALOG_SCHEMA.replace(", event_date date", "") + ", event_date date").parquet(path)
+    for period in periods:
+        if not (len(period) == 6 and period.isdigit()):
+            raise ValueError(f"a period is a 6-digit yyyyMM prefix, got {period!r}")
+        month = cat.build_catalog(
+            feeds.scan_events(feeds.select_period(ev, period)), feeds.scan_mentions(feeds.select_period(me, period))
+        )
+        stores.write_table(month, f"{path}/period={period}")
+    stored = spark.read.schema(f"period string, {stores.CATALOG_SCHEMA}").parquet(path)
     return stored.select("period", *cat.CATALOG_COLUMNS)
 
 

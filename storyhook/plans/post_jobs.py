@@ -121,20 +121,18 @@ def match_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Link every raw post whose first URL names a catalog event of the week
     before it, store the enriched posts and return the matches.
 
-    The stored table holds the post columns, then the event's catalog fields
-    (joined once per matched event id, after matching). The URL list of the
-    event stays in the catalog and is joined on demand by event id, so a
-    popular event's list is not copied onto each of its posts.
+    The stored table holds the post columns, then the catalog columns of the
+    event. Mentions are rolled up for linked events only.
     """
-    m = matches(spark, data_dir)
-    catalog = cat.event_catalog(events(spark, data_dir), mentions(spark, data_dir)).select(
-        "event_id", "event_day", "keywords", "url", "n_mentions", "n_sources", "n_articles",
-        "n_reports", "coverage_minutes", "coverage_legacy", "source_names",
-        F.when(F.col("mention_urls").isNotNull(), F.size("mention_urls")).alias("n_mention_urls"),
-    )
-    enriched = m.select(
+    m = matches(spark, data_dir).select(
         "file_name", "line_no", "post_id", "posted_at", "urls", "text", "first_url", "event_id", "event_date",
-    ).join(catalog, "event_id", "left")
+    )
+    linked = mentions(spark, data_dir).join(m.select("event_id"), "event_id", "left_semi")
+    catalog = cat.event_catalog(events(spark, data_dir), linked).drop("file_name", "line_no", "event_date")
+    enriched = m.join(catalog, "event_id", "left").select(
+        "file_name", "line_no", "post_id", "posted_at", "urls", "text", "first_url",
+        *[c for c in cat.CATALOG_COLUMNS if c not in ("file_name", "line_no")],
+    )
     path = out_dir or run_dir(spark, "enriched_posts")
     stores.write_table(enriched, path)
     return spark.read.parquet(path).select(*MATCH_COLUMNS)

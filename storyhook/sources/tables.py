@@ -14,8 +14,25 @@ MATCH_MESSAGES = "match_messages"
 # Hosts accepted by the domain filter: (host, added_on, note).
 HOST_ALLOWLIST = "host_allowlist"
 
+LINE_SCHEMA = "file_name string, line_no int, line string"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``; filters and projections applied
     later are pushed into the Parquet scan by the optimizer."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """Parquet files landing in ``path`` as a stream, from the earliest file on.
+    Without ``files_per_batch`` a batch takes all files that are there."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
+
+
+def table_files(data_dir: str, name: str) -> str:
+    """The table ``name`` as a path that a stream can read. The braces make it a
+    pattern, which may also stand for a single file."""
+    return f"{data_dir.rstrip('/')}/{name}.{{parquet}}"

@@ -44,13 +44,14 @@ def read_topic(
     """Read a topic in batch or as a stream.
 
     With ``fmt="kafka"`` the options are passed to the Kafka source
-    (``kafka.bootstrap.servers``, ``subscribe``, ``startingOffsets``...) and its
+    (``kafka.bootstrap.servers``, ``subscribe``...; a new stream starts at the
+    earliest record unless ``startingOffsets`` says otherwise) and its
     columns are renamed to the common layout. Any file format holding the
     common columns works as well, which is how the jobs run without a broker.
     """
     reader = spark.readStream if stream else spark.read
     if fmt == "kafka":
-        df = reader.format("kafka").options(**options).load()
+        df = reader.format("kafka").options(**{"startingOffsets": "earliest"} | options).load()
         return df.select(
             "topic", "partition", "offset",
             F.col("key").cast("string").alias("msg_key"),

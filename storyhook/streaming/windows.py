@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from storyhook.functions.records import POST_ARITY
 from storyhook.functions.times import parse_topic_time
 from storyhook.sources.topics import decode
-from storyhook.streaming.sinks import rank_within, write_batch
+from storyhook.streaming.sinks import rank_within, start, write_batch
 
 POST_WINDOW = "15 minutes"
 TREND_WINDOW = "1 hour"
@@ -31,13 +31,8 @@ def windowed_post_counts(records: DataFrame) -> DataFrame:
 def start_windowed_counts(records: DataFrame, changes_path: str, checkpoint: str, available_now: bool = True):
     """Emit updated window counts as records arrive (update mode) into a
     changelog; the current count of a window is its last written row."""
-    w = (
-        windowed_post_counts(records).writeStream.outputMode("update")
-        .foreachBatch(lambda df, i: write_batch(df, changes_path, i))
-        .option("checkpointLocation", checkpoint)
-    )
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
-    return w.start()
+    w = windowed_post_counts(records).writeStream.outputMode("update")
+    return start(w.foreachBatch(lambda df, i: write_batch(df, changes_path, i)), checkpoint, available_now)
 
 
 def trend_counts(matches: DataFrame) -> DataFrame:

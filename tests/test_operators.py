@@ -11,7 +11,6 @@ from storyhook.operators.components import connected_components
 from storyhook.operators.filters import filter_domain
 from storyhook.operators.matching import day_of_month_index, lookback_index, match_first_links, match_first_links_day_of_month
 from storyhook.operators.sketches import heavy_hitters
-from storyhook.streaming.dedupe import keep_first_copies
 
 D = dt.date
 A = "http://n.example/a"
@@ -123,20 +122,3 @@ def test_filter_domain_rules(spark):
     assert got == [1, 2, 6]
     empty = spark.createDataFrame([], "host string")
     assert filter_domain(posts, "first_url", empty).count() == 6
-
-
-def test_horizon_rule():
-    import pandas as pd
-
-    h = 3_600_000_000
-    base = pd.Timestamp("2015-08-12 09:00:00")
-    mins = [0, 50, 70, 100, 131, 200]
-    rows = pd.DataFrame({
-        "partition": [0] * len(mins), "offset": list(range(len(mins))),
-        "msg_ts": [base + pd.Timedelta(minutes=m) for m in mins],
-    })
-    kept, last = keep_first_copies(rows.sample(frac=1, random_state=1), None, h)
-    # Kept: 0 (first), 70 (more than an hour after 0), 131 (61 after 70), 200.
-    assert list(kept["offset"]) == [0, 2, 4, 5]
-    kept2, _ = keep_first_copies(rows.iloc[3:], int(base.value // 1000) + 70 * 60_000_000, h)
-    assert list(kept2["offset"]) == [4, 5]
