@@ -7,13 +7,14 @@ import os
 
 import pytest
 
-from storyhook.plans import catalog_jobs, post_jobs, topic_jobs
+from storyhook.plans import catalog_jobs, post_jobs, report_jobs, topic_jobs
 from storyhook.plans.oracle import oracle_queries
 from tests.conftest import data_root, duck, rows_of_duck, rows_of_spark
 
 JOBS = {
     **{n: getattr(catalog_jobs, n) for n in dir(catalog_jobs) if not n.startswith("_")},
     **{n: getattr(post_jobs, n) for n in dir(post_jobs) if not n.startswith("_")},
+    **{n: getattr(report_jobs, n) for n in dir(report_jobs) if not n.startswith("_")},
     **{n: getattr(topic_jobs, n) for n in dir(topic_jobs) if not n.startswith("_")},
 }
 SQL = oracle_queries()
