@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storyhook.llm.stored import stored
 from storyhook.llm.text_arrays import chunks, mix, shingle_sets
 from storyhook.operators.components import edge_components
 from storyhook.session import run_dir
@@ -220,29 +221,25 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     Rows with equal sets are one node, so copies cost nothing; an empty input
     gives no rows. Shingles are compared by 64-bit hashes.
     """
-    spark = docs.sparkSession
-    folder = run_dir(spark, "parity-join")
-
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
-    sketches = stored(sketch(docs, words, percent), "sketches")
+    folder = run_dir(docs.sparkSession, "parity-join")
+    sketches = stored(sketch(docs, words, percent), f"{folder}/sketches")
     keys = sketches.select(F.explode("keys").alias("key"), "node")
     shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("key")
-    meetings = stored(keys.join(shared, "key").distinct(), "meetings")
+    # Stored by itself: either shuffle of all keys is gone before the next.
+    shared = stored(shared, f"{folder}/shared-keys")
+    meetings = stored(keys.join(shared, "key").distinct(), f"{folder}/meetings")
     # The document that meets most others leads: few leaders, small differences.
     popular = meetings.groupBy("node").agg(F.count("*").alias("n"))
     leaders = meetings.join(popular, "node").groupBy("key").agg(F.max(F.struct("n", "node"))["node"].alias("leader"), (F.count("*") > 2).alias("crowd"))
-    pairs = stored(meetings.join(leaders, "key").groupBy("leader", "node").agg(F.max("crowd").alias("crowd")), "pairs")
+    pairs = stored(meetings.join(leaders, "key").groupBy("leader", "node").agg(F.max("crowd").alias("crowd")), f"{folder}/pairs")
 
     sources = sketches.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     wanted = pairs.select("node").distinct().join(sources, "node")
-    texts = stored(docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").select("node", "text"), "texts")
+    texts = stored(docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").select("node", "text"), f"{folder}/texts")
     compared = pairs.join(texts, "node").join(texts.select(F.col("node").alias("leader"), F.col("text").alias("leader_text")), "leader")
-    members = stored(_differences(compared, words, percent), "differences")
+    members = stored(_differences(compared, words, percent), f"{folder}/differences")
     links = _blocks(members).groupBy("leader", "low", "high").applyInPandas(_links(percent), "a long, b long")
-    groups = edge_components(stored(links, "links"))
+    groups = edge_components(stored(links, f"{folder}/links"))
 
     grouped = sources.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
