@@ -6,6 +6,8 @@ has changes one word, so the number of differing words never exceeds the sets'
 symmetric difference. Similar sets have a small one; with more words than it
 can reach, some words must be equal (pigeonhole). Documents therefore meet by
 equal words, within bands of similar set size, and no similar pair is missed.
+The same bound tells how many of a document's words any similar one must have;
+a document that meets others by fewer, say by one common passage, is left out.
 
 Documents that meet are compared through a common leader. Their differences
 from the leader's set give the exact similarity of every two of them, at the
@@ -58,12 +60,16 @@ class Bands:
         return sizes * 100 >= self.top[band] * self.percent
 
 
-def sketch_keys(shingles: np.ndarray, sizes: np.ndarray, bands: Bands) -> tuple[np.ndarray, np.ndarray]:
-    """Join keys of each set and how many each has. ``shingles`` holds the
-    sorted hashes of all sets, ``sizes`` their numbers."""
+def sketch_keys(shingles: np.ndarray, sizes: np.ndarray, bands: Bands) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join keys of each set, how many each has, and how many of them a similar
+    set must have too. ``shingles`` holds the sorted hashes of all sets,
+    ``sizes`` their numbers. The lowest bit of a key tells odd bands from even
+    ones, and so the two bands of a set; the last result has a column for each.
+    """
     row_of = np.repeat(np.arange(len(sizes)), sizes)
     folded = mix(shingles ^ _SALT)
     keys, rows = [], []
+    needed = np.ones((len(sizes), 2), np.int64)
     own = bands.of(sizes)
     for above in (False, True):
         band = own + above
@@ -80,15 +86,21 @@ def sketch_keys(shingles: np.ndarray, sizes: np.ndarray, bands: Bands) -> tuple[
         parity, row, word = np.bitwise_xor.reduceat(value, at), row[at], word[at]
         # A set with more empty words than spare ones meets others by them too.
         filled = np.bincount(row, minlength=len(sizes))
+        # A similar set differs in so many shingles, and so words, at most.
+        apart = np.minimum(bands.reach[band], sizes * (100 - bands.percent) // bands.percent)
+        at = np.flatnonzero(takes_part)
+        needed[at, band[at] % 2] = np.maximum(1, filled - apart)[at]
         for r in np.flatnonzero(takes_part & (bands.words[band] - filled > bands.spare[band])):
             missing = np.setdiff1d(np.arange(bands.words[band[r]], dtype=np.uint64), word[row == r])
             parity, row, word = np.append(parity, np.zeros(len(missing), np.uint64)), np.append(row, np.full(len(missing), r)), np.append(word, missing)
-        keys.append(mix(parity ^ mix(word * np.uint64(64) + band[row].astype(np.uint64))))
+        in_band = band[row].astype(np.uint64)
+        key = mix(parity ^ mix(word * np.uint64(64) + in_band))
+        keys.append(key >> np.uint64(1) << np.uint64(1) | in_band % np.uint64(2))
         rows.append(row)
     if not keys:
-        return np.empty(0, np.uint64), np.zeros(len(sizes), np.int64)
+        return np.empty(0, np.uint64), np.zeros(len(sizes), np.int64), needed
     key, row = np.concatenate(keys), np.concatenate(rows)
-    return key[np.argsort(row, kind="stable")], np.bincount(row, minlength=len(sizes))
+    return key[np.argsort(row, kind="stable")], np.bincount(row, minlength=len(sizes)), needed
 
 
 def _sets_id(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -99,7 +111,7 @@ def _sets_id(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def sketch(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, node, keys`` of every row of ``docs`` (``doc_id,
+    """``doc_id, n_shingles, node, keys, needed`` of every row of ``docs`` (``doc_id,
     text``). Documents with equal sets share a ``node``."""
     bands = Bands(percent)
 
@@ -107,12 +119,12 @@ def sketch(docs: DataFrame, words: int, percent: int) -> DataFrame:
         for batch in batches:
             for row, data, offsets in chunks(batch.column("text")):
                 shingles, sizes = shingle_sets(data, offsets, words)
-                keys, counts = sketch_keys(shingles, sizes, bands)
+                keys, counts, needed = sketch_keys(shingles, sizes, bands)
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(keys.view(np.int64)))
-                columns = [batch.column("doc_id").slice(row, len(sizes)), pa.array(sizes, pa.int64()), pa.array(_sets_id(shingles, sizes).view(np.int64)), lists]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node", "keys"])
+                columns = [batch.column("doc_id").slice(row, len(sizes)), pa.array(sizes, pa.int64()), pa.array(_sets_id(shingles, sizes).view(np.int64)), lists, pa.array(list(needed))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node", "keys", "needed"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_shingles long, node long, keys array<long>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_shingles long, node long, keys array<long>, needed array<long>")
 
 
 def _differences(pairs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -208,6 +220,16 @@ def _blocks(members: DataFrame) -> DataFrame:
     )
 
 
+def _enough(meetings: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``meetings`` of the documents that have enough words in common with
+    others, in the band of the meeting, to be similar to one of them."""
+    odd = F.col("key").bitwiseAND(1).cast("int").alias("odd")
+    needed = sketches.where("n_shingles > 0").groupBy("node").agg(F.first("needed").alias("needed"))
+    found = meetings.groupBy("node", odd).agg(F.count("*").alias("found")).join(needed, "node")
+    kept = found.where(F.col("found") >= F.get("needed", F.col("odd"))).select("node", "odd")
+    return meetings.select("*", odd).join(kept, ["node", "odd"]).select("key", "node")
+
+
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group the documents that links connect.
 
@@ -227,10 +249,12 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("key")
     # Stored by itself: either shuffle of all keys is gone before the next.
     shared = stored(shared, f"{folder}/shared-keys")
-    meetings = stored(keys.join(shared, "key").distinct(), f"{folder}/meetings")
+    meetings = _enough(stored(keys.join(shared, "key").distinct(), f"{folder}/equal-words"), sketches)
+    meetings = stored(meetings, f"{folder}/meetings")
     # The document that meets most others leads: few leaders, small differences.
     popular = meetings.groupBy("node").agg(F.count("*").alias("n"))
-    leaders = meetings.join(popular, "node").groupBy("key").agg(F.max(F.struct("n", "node"))["node"].alias("leader"), (F.count("*") > 2).alias("crowd"))
+    leaders = meetings.join(popular, "node").groupBy("key").agg(F.max(F.struct("n", "node"))["node"].alias("leader"), F.count("*").alias("met")).where("met > 1")
+    leaders = leaders.select("key", "leader", (F.col("met") > 2).alias("crowd"))
     pairs = stored(meetings.join(leaders, "key").groupBy("leader", "node").agg(F.max("crowd").alias("crowd")), f"{folder}/pairs")
 
     sources = sketches.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
