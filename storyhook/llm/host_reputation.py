@@ -3,8 +3,9 @@
 Rules decide the URLs they fit. Every other URL is judged by its host's share
 of good pages, estimated with empirical-Bayes shrinkage: a host with few
 labelled pages leans on its registered domain, the domain on its suffix, and
-the suffix on all pages. A host is blocked only when even the upper bound of
-its posterior share lies below the accepted share.
+the suffix on all pages. The bounds of a host's share count how uncertain each
+of these estimates is. A host is blocked only when even the upper bound lies
+below the accepted share.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 ALLOW, BLOCK = "allow", "block"
 # Bounds of the prior's strength, in pages: the moment estimate is unstable
-# when levels hardly differ or hardly any page is labelled.
+# when members of a level hardly differ or hardly any page is labelled.
 MIN_STRENGTH, MAX_STRENGTH = 1.0, 1000.0
 
 
@@ -70,22 +71,54 @@ def registered_domain(host: Column, shared_suffixes: Sequence[str] = ()) -> Colu
     return F.when(two.isin(*shared_suffixes), F.substring_index(host, ".", -3)).otherwise(two) if shared_suffixes else two
 
 
-def _strength(level: DataFrame, parent_mean: str) -> float:
-    """Prior strength of a level, in pages, from how much more its members'
-    good shares differ than chance would have them (method of moments)."""
-    mean = F.col(parent_mean)
-    used = level.where((F.col("n") > 0) & (mean > 0) & (mean < 1))
-    r = used.agg(
-        F.count("*").alias("groups"),
-        F.sum("n").alias("pages"),
-        F.sum(F.col("n") * F.col("n")).alias("squares"),
-        F.sum(F.col("n") * F.pow(F.col("good") / F.col("n") - mean, 2) / (mean * (1 - mean))).alias("spread"),
+def _strength(level: DataFrame, parent: str) -> float:
+    """Prior strength of a level, in pages: how much labels differ within its
+    members, over how much the members of one ``parent`` differ (method of
+    moments). A parent with a single member says nothing about the latter."""
+    parents = (
+        level.where(F.col("n") > 0)
+        .groupBy(parent)
+        .agg(
+            F.count("*").alias("members"),
+            F.sum("n").alias("pages"),
+            F.sum(F.col("n") * F.col("n")).alias("squares"),
+            F.sum("good").alias("good"),
+            F.sum(F.col("good") * F.col("good") / F.col("n")).alias("explained"),
+        )
+        .where(F.col("members") > 1)
+    )
+    r = parents.agg(
+        F.sum(F.col("good") - F.col("explained")).alias("within"),
+        F.sum(F.col("pages") - F.col("members")).alias("repeats"),
+        F.sum(F.col("explained") - F.col("good") * F.col("good") / F.col("pages")).alias("between"),
+        F.sum(F.col("members") - 1).alias("free"),
+        F.sum(F.col("pages") - F.col("squares") / F.col("pages")).alias("room"),
     ).first()
-    if not r["groups"] or r["groups"] < 2:
+    if not r["repeats"]:
         return MAX_STRENGTH
-    room = r["pages"] - r["squares"] / r["pages"] - (r["groups"] - 1)
-    correlation = (r["spread"] - (r["groups"] - 1)) / room if room > 0 else 0.0
-    return min(MAX_STRENGTH, max(MIN_STRENGTH, 1 / correlation - 1)) if correlation > 0 else MAX_STRENGTH
+    within = r["within"] / r["repeats"]
+    between = (r["between"] - within * r["free"]) / r["room"]
+    return min(MAX_STRENGTH, max(MIN_STRENGTH, within / between)) if between > 0 else MAX_STRENGTH
+
+
+def _gather(level: DataFrame, parent: str) -> tuple[DataFrame, float]:
+    """Labels of each ``parent``, and the prior strength of ``level``.
+
+    ``n, good`` are plain sums. ``seen, seen_good`` are what the labels tell
+    about the parent: many pages of one member tell no more than the member
+    resembles its parent."""
+    k = _strength(level, parent)
+    weight = k / (F.col("seen") + k)
+    sums = {"n": F.col("n"), "good": F.col("good"), "seen": F.col("seen") * weight, "seen_good": F.col("seen_good") * weight}
+    return level.groupBy(parent).agg(*(F.sum(c).alias(name) for name, c in sums.items())), k
+
+
+def _shrink(level: DataFrame, k: float) -> DataFrame:
+    """Replace ``mean, variance`` of the parent's share by the member's own.
+    What is uncertain about the parent stays so in the part taken from it."""
+    mean = (F.col("seen_good") + k * F.col("mean")) / (F.col("seen") + k)
+    from_parent = F.pow(k / (F.col("seen") + k), 2) * F.col("variance")
+    return level.withColumns({"mean": mean, "variance": mean * (1 - mean) / (F.col("seen") + k + 1) + from_parent})
 
 
 def host_reputation(outcomes: DataFrame, z: float = 1.645, shared_suffixes: Sequence[str] = ()) -> DataFrame:
@@ -99,30 +132,24 @@ def host_reputation(outcomes: DataFrame, z: float = 1.645, shared_suffixes: Sequ
     hosts = (
         outcomes.groupBy("host")
         .agg(F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).alias("good"))
-        .withColumn("domain", registered_domain(F.col("host"), shared_suffixes))
-    )
-    domains = (
-        hosts.groupBy("domain")
-        .agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
-        .withColumn("suffix", F.expr("substr(domain, instr(domain, '.') + 1)"))
+        .select("*", F.col("n").alias("seen"), F.col("good").alias("seen_good"), registered_domain(F.col("host"), shared_suffixes).alias("domain"))
     )
-    suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
-    total = suffixes.agg(F.sum("n").alias("n"), F.sum("good").alias("good")).first()
-    overall = (total["good"] + 0.5) / (total["n"] + 1) if total["n"] else 0.5
-
-    def shrink(level: DataFrame, parent_mean: str, name: str) -> tuple[DataFrame, float]:
-        k = _strength(level, parent_mean)
-        return level.withColumn(name, (F.col("good") + k * F.col(parent_mean)) / (F.col("n") + k)), k
-
-    suffixes, _ = shrink(suffixes.withColumn("overall", F.lit(overall)), "overall", "suffix_mean")
-    domains, _ = shrink(domains.join(suffixes.select("suffix", "suffix_mean"), "suffix"), "suffix_mean", "domain_mean")
-    hosts, k = shrink(hosts.join(domains.select("domain", "domain_mean"), "domain"), "domain_mean", "good_share")
-    share = F.col("good_share")
-    width = z * F.sqrt(share * (1 - share) / (F.col("n") + k + 1))
+    domains, host_strength = _gather(hosts, "domain")
+    domains = domains.withColumn("suffix", F.expr("substr(domain, instr(domain, '.') + 1)"))
+    suffixes, domain_strength = _gather(domains, "suffix")
+    everything, suffix_strength = _gather(suffixes.withColumn("web", F.lit("")), "web")
+    total = everything.first()
+    seen, good = (total["seen"], total["seen_good"]) if total else (0, 0)
+    overall = (good + 0.5) / (seen + 1)
+
+    suffixes = _shrink(suffixes.withColumns({"mean": F.lit(overall), "variance": F.lit(overall * (1 - overall) / (seen + 2))}), suffix_strength)
+    domains = _shrink(domains.join(suffixes.select("suffix", "mean", "variance"), "suffix"), domain_strength)
+    hosts = _shrink(hosts.join(domains.select("domain", "mean", "variance"), "domain"), host_strength)
+    share, width = F.col("mean"), z * F.sqrt("variance")
     return hosts.select(
         "host",
         F.col("n").alias("n_labelled"),
-        "good_share",
+        share.alias("good_share"),
         F.greatest(F.lit(0.0), share - width).alias("share_low"),
         F.least(F.lit(1.0), share + width).alias("share_high"),
     )
