@@ -101,7 +101,8 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def scan_versions(versions: DataFrame, ledger: str, rules: Sequence[SecretRule] = RULES) -> None:
     """Scan what ``versions`` (``path, content``) holds that the ledger has
-    not seen, and add it to the ledger.
+    not seen, and add it to the ledger. Paths may be null, and a path may hold
+    the same content more than once.
 
     Findings are stored before the note that a content was scanned, so a run
     that stops between the two is made good by the next one; reading drops the
@@ -111,23 +112,22 @@ def scan_versions(versions: DataFrame, ledger: str, rules: Sequence[SecretRule]
     keys = F.array(*(F.lit(r.key) for r in rules))
     seen = _read(spark, f"{ledger}/scans", SCAN_COLUMNS).select("blob", F.explode("scanned").alias("key"))
     seen = seen.groupBy("blob").agg(F.collect_set("key").alias("seen"))
-    addressed = versions.select("path", F.coalesce("content", F.lit("")).alias("content"), content_address(F.col("content")).alias("blob"))
+    addressed = versions.select(F.xxhash64("path").alias("place"), F.coalesce("content", F.lit("")).alias("content"), content_address(F.col("content")).alias("blob"))
     todo = F.array_except(keys, F.coalesce("seen", F.expr("array()").cast("array<string>")))
     unseen = (
         addressed.groupBy("blob")
-        .agg(F.min("path").alias("first_path"))
+        .agg(F.min("place").alias("place"))
         .join(seen, "blob", "left")
-        .select("blob", "first_path", todo.alias("todo"))
+        .select("blob", "place", todo.alias("todo"))
         .where(F.size("todo") > 0)
     )
     # The list of what is to be done must not change while it is worked off.
     batch = f"{ledger}/todo/{_batch_name(spark)}"
     unseen.write.parquet(batch)
     unseen = spark.read.parquet(batch)
-    work = unseen.join(
-        addressed.withColumnRenamed("blob", "content_blob"),
-        F.col("first_path").eqNullSafe(F.col("path")) & (F.col("blob") == F.col("content_blob")),
-    ).select("blob", "content", "todo")
+    # One row a content: a blob has one place here, and the join has already
+    # brought equal places and blobs together.
+    work = unseen.join(addressed, ["place", "blob"]).dropDuplicates(["place", "blob"]).select("blob", "content", "todo")
     find_secrets(work, rules).distinct().write.mode("append").parquet(f"{ledger}/findings")
     unseen.select("blob", F.col("todo").alias("scanned")).write.mode("append").parquet(f"{ledger}/scans")
 
