@@ -8,7 +8,7 @@ intersected, and the few places left are compared with the text in full.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storyhook.llm.columns import words
@@ -16,6 +16,9 @@ from storyhook.session import run_dir
 
 # Words of a phrase cut from a test item.
 WINDOW_WORDS = 10
+# Words to each side of a phrase's rarest term among which the others count as
+# near: room for any order and a few words in between.
+NEAR_WORDS = 12
 
 
 def test_phrases(items: DataFrame, id_col: str = "item_id", text_col: str = "text", size: int = WINDOW_WORDS) -> DataFrame:
@@ -83,34 +86,68 @@ def phrase_candidates(index: DataFrame, phrases: DataFrame, terms: int = 2) -> D
     )
 
 
-def find_phrases(docs: DataFrame, index: DataFrame, phrases: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _near_candidates(index: DataFrame, phrases: DataFrame) -> DataFrame:
+    """All places ``doc, pos`` of each phrase's rarest term, with the ``terms``
+    and ``items`` of the phrase."""
+    path = run_dir(index.sparkSession, "anchors")
+    _rarest_terms(index, phrases, 1).select("term", F.xxhash64("phrase").alias("key")).write.parquet(path)
+    return (
+        index.join(index.sparkSession.read.parquet(path), "term")
+        .select("doc", "pos", "key")
+        .join(phrases.select(F.xxhash64("phrase").alias("key"), F.array_distinct("terms").alias("terms"), "phrase", "items"), "key")
+        .select("doc", "pos", "terms", "phrase", "items")
+    )
+
+
+def find_phrases(
+    docs: DataFrame, index: DataFrame, phrases: DataFrame, id_col: str = "doc_id", text_col: str = "text", within: int | None = None
+) -> DataFrame:
     """Every document with the test phrases it holds.
 
     Returns ``<id_col>, n_words, matches``: an array of ``start, size,
     phrase, items`` that were compared word by word with the document's text.
     A null text has no words, documents that repeat an id are searched each,
     and extra columns are ignored.
+
+    With ``within``, ``near`` lists the matches of :func:`near_matches` as
+    ``pos, terms, phrase, items``. They are looked up in the text, which is at
+    hand here, instead of in the postings of every term.
     """
-    places = phrase_candidates(index, phrases)
-    by_doc = places.groupBy("doc").agg(F.collect_list(F.struct("start", "size", "phrase", "items")).alias("places"))
-    none = F.expr("array()").cast(by_doc.schema["places"].dataType)
+    exact = F.struct("start", "size", "phrase", "items")
+    places = phrase_candidates(index, phrases).select("doc", exact.alias("place"))
+    lists = {"places": "place"}
+    if within is not None:
+        near = _near_candidates(index, phrases).select("doc", F.struct("pos", "terms", "phrase", "items").alias("anchor"))
+        places = places.unionByName(near, allowMissingColumns=True)
+        lists["anchors"] = "anchor"
+    by_doc = places.groupBy("doc").agg(*(F.collect_list(c).alias(name) for name, c in lists.items()))
+    listed = [F.coalesce(name, F.expr("array()").cast(by_doc.schema[name].dataType)).alias(name) for name in lists]
     same = lambda m: F.array_join(F.slice("words", m["start"] + 1, m["size"]), " ") == m["phrase"]
+
+    def close(a: Column) -> Column:
+        first = F.greatest(a["pos"] - within, F.lit(0))
+        return F.size(F.array_except(a["terms"], F.slice("words", first + 1, a["pos"] + within + 1 - first))) == 0
+
+    found = [F.filter("places", same).alias("matches")] + ([F.filter("anchors", close).alias("near")] if within is not None else [])
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
     return (
         texts.join(by_doc, F.col("_id").eqNullSafe(F.col("doc")), "left")
-        .select("_id", words(F.col("_text")).alias("words"), F.coalesce("places", none).alias("places"))
-        .select(F.col("_id").alias(id_col), F.size("words").alias("n_words"), F.filter("places", same).alias("matches"))
+        .select("_id", words(F.col("_text")).alias("words"), *listed)
+        .select(F.col("_id").alias(id_col), F.size("words").alias("n_words"), *found)
     )
 
 
 def contamination(found: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Sum the matches of :func:`find_phrases` up: ``n_hit`` words inside a
-    match, ``items`` matched (sorted as text) and ``contaminated``."""
+    match, ``items`` matched (sorted as text) and ``contaminated``. Where
+    proximity was searched, ``near_items`` are the items matched by it, which
+    include those of exact matches if ``within`` spans a phrase."""
     covered = F.flatten(F.transform("matches", lambda m: F.sequence(m["start"], m["start"] + m["size"] - 1)))
-    items = F.array_sort(F.array_distinct(F.flatten(F.transform("matches", lambda m: m["items"]))))
-    return found.select(id_col, F.col("n_words").cast("long"), F.size(F.array_distinct(covered)).cast("long").alias("n_hit"), items.alias("items")).withColumn(
-        "contaminated", F.col("n_hit") > 0
-    )
+    items = lambda matches: F.array_sort(F.array_distinct(F.flatten(F.transform(matches, lambda m: m["items"]))))
+    near = [items("near").alias("near_items")] if "near" in found.columns else []
+    return found.select(
+        id_col, F.col("n_words").cast("long"), F.size(F.array_distinct(covered)).cast("long").alias("n_hit"), items("matches").alias("items"), *near
+    ).withColumn("contaminated", F.col("n_hit") > 0)
 
 
 def near_matches(index: DataFrame, phrases: DataFrame, within: int) -> DataFrame:

@@ -111,18 +111,20 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def phrase_matches(spark: SparkSession, docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Matches of the test ``items`` in ``docs``, summed up per document."""
+def phrase_matches(spark: SparkSession, docs: DataFrame, items: DataFrame, within: int | None = None) -> DataFrame:
+    """Matches of the test ``items`` in ``docs``, summed up per document; with
+    ``within`` also those by proximity."""
     path = run_dir(spark, "phrase-index")
     phrase_index.test_phrases(items).write.parquet(f"{path}/phrases")
     phrases = spark.read.parquet(f"{path}/phrases")
     index = phrase_index.build_index(docs, phrases, path)
-    return phrase_index.contamination(phrase_index.find_phrases(docs, index, phrases))
+    return phrase_index.contamination(phrase_index.find_phrases(docs, index, phrases, within=within))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document repeats passages of the benchmark."""
-    found = phrase_matches(spark, read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    """How much of every document repeats passages of the benchmark, and how
+    many items it holds with their words in another order or spread out."""
+    found = phrase_matches(spark, read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), phrase_index.NEAR_WORDS)
     return found.select(
         "doc_id",
         "n_words",
@@ -130,6 +132,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         "contaminated",
+        F.size("near_items").cast("long").alias("n_near_items"),
     )
 
 
