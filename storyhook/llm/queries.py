@@ -11,7 +11,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storyhook.llm import exact_dedup, host_reputation, parity_join, phrase_index, quality_model, repeated_passages, secret_ledger, sentence_pieces, token_rollups, warc
+from storyhook.llm import (
+    centroid_clusters, exact_dedup, host_reputation, language_id, merkle_manifest, parity_join, phrase_index,
+    quality_model, repeated_passages, secret_ledger, sentence_pieces, token_rollups, warc,
+)
+from storyhook.llm.columns import ascii_lower
 from storyhook.llm.host_reputation import ALLOW, BLOCK, UrlRule
 from storyhook.session import run_dir
 from storyhook.sources.tables import read_table
@@ -33,9 +37,13 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _id_hash(doc_id: Column) -> Column:
+    return F.crc32(doc_id.cast("string").cast("binary"))
+
+
 def is_held_out(doc_id: Column) -> Column:
     """Documents whose label no model learns from, about a fifth."""
-    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+    return _id_hash(doc_id) % 5 == 0
 
 
 def quality_scores(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -147,3 +155,38 @@ def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     left = repeated_passages.remove_repeats(read_table(spark, data_dir, "documents"))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = _id_hash(F.col("doc_id")) % 4 == 2
+    model = language_id.train(docs.where(F.coalesce(~held_out, F.lit(True))))
+    return language_id.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A hash tree over all documents, and whether each one's proof still leads
+    to its root. One document in five is checked with its text lower-cased, a
+    change that the proof must notice."""
+    docs = read_table(spark, data_dir, "documents")
+    record = lambda text: merkle_manifest.record_digest("doc_id", "source", "lang", "n_chars", text)
+    changed = F.when(_id_hash(F.col("doc_id")) % 5 == 0, record(ascii_lower(F.col("text"))))
+    leaves = docs.select("doc_id", "source", record(F.col("text")).alias("digest"), changed.alias("changed"))
+    proved = merkle_manifest.build_manifest(leaves, "source", ["doc_id"])
+    return proved.select(
+        "doc_id",
+        F.col("digest").alias("leaf"),
+        "subroot",
+        "root",
+        merkle_manifest.proof_digest(F.col("steps")).alias("proof_sha256"),
+        merkle_manifest.fold(F.coalesce("changed", "digest"), F.col("steps")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings in 40 clusters, with how tight each cluster is."""
+    found, centroids = centroid_clusters.cluster(read_table(spark, data_dir, "embeddings"), size=64, k=40, rounds=5, seed="2:")
+    return centroid_clusters.with_inertia(found, centroids).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256")
+    )
