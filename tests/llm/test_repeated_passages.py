@@ -54,3 +54,20 @@ def test_removed_bytes_equal_brute_force(spark, length):
 
 def test_no_documents(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_rows_that_share_an_id(spark):
+    """Two texts of one document, a copied row, and a later document."""
+    passage = "a passage that stands in several of these documents, word by word"
+    docs = [(1, "x" + passage), (1, passage + "yy"), (1, passage + "yy"), (None, passage), (2, "start " + passage + " end")]
+    rows = remove_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    left = sorted((r["doc_id"] or 0, bytes(r["kept"]).decode()) for r in rows)
+    assert left == [(0, passage), (1, passage + "yy"), (1, passage + "yy"), (1, "x" + passage), (2, "start  end")]
+
+
+def test_text_longer_than_a_chunk(spark):
+    rng = random.Random(8)
+    long = "".join(rng.choice("abcdefgh ") for _ in range(700_000))
+    docs = [(1, long), (2, long[600_000:]), (3, "own " + long[300_000:300_500]), (4, "ab" * 300_000)]
+    rows = remove_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: len(r["kept"]) for r in rows} == {1: 700_000, 2: 0, 3: 4, 4: 600_000}
