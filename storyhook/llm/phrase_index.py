@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storyhook.llm.columns import words
+from storyhook.llm.stored import stored
 from storyhook.session import run_dir
 
 # Words of a phrase cut from a test item.
@@ -120,7 +121,8 @@ def find_phrases(
         near = _near_candidates(index, phrases).select("doc", F.struct("pos", "terms", "phrase", "items").alias("anchor"))
         places = places.unionByName(near, allowMissingColumns=True)
         lists["anchors"] = "anchor"
-    by_doc = places.groupBy("doc").agg(*(F.collect_list(c).alias(name) for name, c in lists.items()))
+    # Stored, so that Spark knows how few they are before it shuffles the texts.
+    by_doc = stored(places.groupBy("doc").agg(*(F.collect_list(c).alias(name) for name, c in lists.items())), run_dir(docs.sparkSession, "phrase-places"))
     listed = [F.coalesce(name, F.expr("array()").cast(by_doc.schema[name].dataType)).alias(name) for name in lists]
     same = lambda m: F.array_join(F.slice("words", m["start"] + 1, m["size"]), " ") == m["phrase"]
 
