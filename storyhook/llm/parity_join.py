@@ -45,7 +45,8 @@ class Bands:
         self.percent = percent
         tops = [2]
         while tops[-1] < 1 << 40:
-            tops.append(tops[-1] * 3 // 2 + 1)
+            # Wide enough that a similar pair never skips a band.
+            tops.append(max(tops[-1] * 3 // 2 + 1, -(-tops[-1] * 100 // percent)))
         self.top = np.array(tops, np.int64)  # a band holds sizes below its top
         # The largest symmetric difference of a similar pair in the band.
         self.reach = 2 * (self.top - 1) * (100 - percent) // (100 + percent)

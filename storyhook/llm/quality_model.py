@@ -139,12 +139,14 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) ->
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``doc_id, score`` for every row of ``docs`` (``doc_id, text``). Null
     texts are scored as empty ones; other columns are ignored."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # of fixed size
+    # Plain arrays: workers need no copy of this package to read them.
+    shared = docs.sparkSession.sparkContext.broadcast((model.bias, model.linear, model.vectors))  # of fixed size
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fitted = QualityModel(*shared.value)
         for batch in batches:
             for row, data, offsets in chunks(batch.column("text")):
-                scores = shared.value.score(*features(data, offsets))
+                scores = fitted.score(*features(data, offsets))
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, len(scores)), pa.array(scores, pa.float64())], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")

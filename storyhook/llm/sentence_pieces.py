@@ -188,12 +188,13 @@ def decode_batch(ids: np.ndarray, counts: np.ndarray, vocabulary: Vocabulary) ->
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id, text, token_ids`` of every row; a null or empty text has no
     ids. Other columns are left out."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)  # of fixed size
+    shared = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))  # plain arrays of fixed size
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = Vocabulary(**shared.value)
         for batch in batches:
             for row, data, offsets in chunks(batch.column("text"), TEXT_BYTES):
-                ids, counts = encode_batch(data, offsets, shared.value)
+                ids, counts = encode_batch(data, offsets, pieces)
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(ids, pa.int32()))
                 yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(row, len(counts)) for c in ("doc_id", "text")), lists], ["doc_id", "text", "token_ids"])
 
@@ -203,14 +204,15 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``, the text of ``token_ids``, to ``doc_id, text,
     token_ids``; a null list gives an empty text."""
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)  # of fixed size
+    shared = encoded.sparkSession.sparkContext.broadcast(vars(vocabulary))  # plain arrays of fixed size
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = Vocabulary(**shared.value)
         for whole in batches:
             for at in range(0, len(whole), 500):
                 batch = whole.slice(at, 500)
                 lists = batch.column("token_ids")
-                data, ends = decode_batch(lists.flatten().to_numpy(), lists.value_lengths().fill_null(0).to_numpy(), shared.value)
+                data, ends = decode_batch(lists.flatten().to_numpy(), lists.value_lengths().fill_null(0).to_numpy(), pieces)
                 text = pa.Array.from_buffers(pa.string(), len(batch), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
                 yield pa.RecordBatch.from_arrays([*batch.columns, text], [*batch.schema.names, "decoded"])
 

@@ -54,7 +54,7 @@ def _documents():
     return list(zip(ids, docs))
 
 
-@pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
+@pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80), (2, 60), (1, 50)])
 def test_groups_equal_brute_force(spark, size, percent):
     docs = _documents()
     df = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "'x' node", "1 leader")
@@ -62,5 +62,12 @@ def test_groups_equal_brute_force(spark, size, percent):
     assert got == _brute(docs, size, percent)
 
 
+def test_sets_of_half_the_size(spark):
+    """Similar sets whose sizes lie far apart."""
+    words = [f"w{i}" for i in range(12)]
+    df = spark.createDataFrame([(1, " ".join(words[:6])), (2, " ".join(words))], "doc_id long, text string")
+    assert {r["component_id"] for r in similar_groups(df, 1, 50).collect()} == {1}
+
+
 def test_no_documents(spark):
     assert similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
