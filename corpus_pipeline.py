@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storyhook.llm import exact_dedup, parity_join, phrase_index, queries, sentence_pieces
+from storyhook.llm.stored import stored
 from storyhook.session import run_dir
 from storyhook.sources.tables import read_table
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id is not among the ``doc_id`` of ``ids``."""
-    out = ids.select(F.col("doc_id").alias("_out"))
+    """Rows of ``docs`` whose id is not among the ``doc_id`` of ``ids``. These
+    are stored first: the shuffles behind them can go, and Spark knows how few
+    they are before it shuffles the texts."""
+    out = stored(ids.select(F.col("doc_id").alias("_out")), run_dir(docs.sparkSession, "dropped-ids"))
     return docs.join(out, docs["doc_id"] == out["_out"], "left_anti")
 
 
