@@ -12,10 +12,11 @@ from storyhook.plans.oracle import oracle_queries
 from tests.conftest import data_root, duck, rows_of_duck, rows_of_spark
 
 JOBS = {
-    **{n: getattr(catalog_jobs, n) for n in dir(catalog_jobs) if not n.startswith("_")},
-    **{n: getattr(post_jobs, n) for n in dir(post_jobs) if not n.startswith("_")},
-    **{n: getattr(report_jobs, n) for n in dir(report_jobs) if not n.startswith("_")},
-    **{n: getattr(topic_jobs, n) for n in dir(topic_jobs) if not n.startswith("_")},
+    name: found
+    for module in (catalog_jobs, post_jobs, report_jobs, topic_jobs)
+    for name, found in vars(module).items()
+    # A module also holds what it imports, under names that queries may share.
+    if getattr(found, "__module__", None) == module.__name__
 }
 SQL = oracle_queries()
 
