@@ -13,8 +13,10 @@ from storyhook.functions.times import batch_time_of, span_legacy, span_minutes
 from storyhook.operators import catalog as cat
 from storyhook.operators.rollup import ROLLUP_COLUMNS, mention_rollup as rollup_of
 from storyhook.plans.common import events, mentions
+from storyhook.plans.upsert_jobs import lookup, lookup_rows
 from storyhook.session import configure, run_dir
 from storyhook.sources import feeds, stores, tables
+from storyhook.sources.buckets import BucketStore
 
 
 def scan_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,16 +277,24 @@ LOOKUP_FIRST_DAY = 11
 LOOKUP_LAST_DAY = 14
 
 
+def store_lookups(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Store what lookups by URL need to know of every events line."""
+    store = BucketStore(spark, path)
+    store.rewrite("urls", lookup_rows(cat.project_events(events(spark, data_dir))), "url")
+    store.commit()
+
+
 def lookup_url(
     spark: SparkSession, data_dir: str, url: str = LOOKUP_URL,
-    first_day: int = LOOKUP_FIRST_DAY, last_day: int = LOOKUP_LAST_DAY,
+    first_day: int = LOOKUP_FIRST_DAY, last_day: int = LOOKUP_LAST_DAY, store: str | None = None,
 ) -> DataFrame:
     """The one catalog event recorded for ``url`` in a range of days of the
-    month, read from a stored catalog so the filters reach the scan."""
-    from storyhook.operators.matching import lookup_url as lookup
-
-    stored = build_catalog(spark, data_dir)
-    return lookup(stored.withColumn("batch_time", batch_time_of("file_name")), url, first_day, last_day)
+    month. ``store`` is a stored catalog (see :func:`store_lookups` and
+    ``upsert_jobs.apply_batch``); without one it is built from the feeds."""
+    if store is None:
+        store = run_dir(spark, "lookups")
+        store_lookups(spark, data_dir, store)
+    return lookup(spark, store, url, first_day, last_day)
 
 
 def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

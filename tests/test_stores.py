@@ -1,12 +1,20 @@
-"""Round trips through the stores: Parquet catalog and a JDBC table."""
+"""Round trips through the stores: Parquet catalog, bucketed catalog and a JDBC
+table."""
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
-from storyhook.plans import catalog_jobs
+from storyhook.operators import catalog as cat
+from storyhook.plans import catalog_jobs, upsert_jobs
+from storyhook.plans.common import events, mentions
 from storyhook.session import run_dir
-from storyhook.sources import stores
+from storyhook.sources import stores, tables
+from storyhook.sources.buckets import BucketStore
+from tests.conftest import data_root, rows_of_spark
 
 
 def test_catalog_parquet_round_trip(spark, sf001):
@@ -40,3 +48,76 @@ def test_jdbc_round_trip_with_pushdown(spark, sf001):
     plan = hit._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "url" in plan.split("PushedFilters")[1]
     assert hit.count() == rows.where((F.col("url") == some_url) & F.col("event_day").between(1, 31)).count()
+
+
+@pytest.fixture
+def stored(spark):
+    """A catalog of the small feeds, and a function that adds one event line
+    made up for the test."""
+    folder, path = os.path.join(data_root(), "sf0.001"), run_dir(spark, "bucket-test")
+    ev, me = (tables.read_table(spark, folder, name) for name in (tables.EVENT_LINES, tables.MENTION_LINES))
+    upsert_jobs.apply_batch(spark, path, ev, me)
+
+    def add(event_id: int, url: str, name: str = "20160101000000-00.export.csv") -> int:
+        fields = {0: str(event_id), 1: "20160101", 6: "ADDED", 60: url}
+        line = "\t".join(fields.get(i, "") for i in range(61))
+        return upsert_jobs.apply_batch(spark, path, spark.createDataFrame([(name, 1, line)], tables.LINE_SCHEMA), me.limit(0))
+
+    return path, add
+
+
+def _folders(spark, path):
+    return set(BucketStore(spark, path)._folders.items())
+
+
+def test_stored_catalog_equals_the_computed_one(spark, stored):
+    folder = os.path.join(data_root(), "sf0.001")
+    want = cat.event_catalog(events(spark, folder), mentions(spark, folder)).select(*upsert_jobs.UPSERT_COLUMNS)
+    assert rows_of_spark(upsert_jobs.read_catalog(spark, stored[0]).select(*upsert_jobs.UPSERT_COLUMNS)) == rows_of_spark(want)
+
+
+def test_a_batch_rewrites_only_its_buckets(spark, stored):
+    path, add = stored
+    before = _folders(spark, path)
+    old = upsert_jobs.read_catalog(spark, path).where("url is not null").first()
+    count = upsert_jobs.read_catalog(spark, path).count()
+    add(old["event_id"], "https://moved.example/a")
+    changed = [key for key, _ in _folders(spark, path) - before]
+    # The event's bucket, those of its old and new URL, and the file list.
+    assert sorted({name for name, _ in changed}) == ["files", "index", "state", "urls"]
+    assert sum(name == "state" for name, _ in changed) == 1 and sum(name == "urls" for name, _ in changed) <= 2
+    assert upsert_jobs.read_catalog(spark, path).count() == count
+    index, payload = upsert_jobs.enrichment_tables(spark, path)
+    assert index.where("url = 'https://moved.example/a'").count() == 8
+    assert index.where((F.col("url") == old["url"]) & (F.col("event_id") == old["event_id"])).count() == 0
+    assert payload.where("keywords = 'ADDED'").count() == 1
+
+
+def test_a_stopped_batch_changes_nothing(spark, stored, monkeypatch):
+    path, add = stored
+    before = _folders(spark, path)
+
+    def stop(self):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        m.setattr(BucketStore, "commit", stop)
+        add(-5, "https://late.example/a")
+    assert _folders(spark, path) == before
+    add(-5, "https://late.example/a")
+    assert upsert_jobs.read_catalog(spark, path).where("event_id = -5").count() == 1
+    version = BucketStore(spark, path).version
+    assert add(-5, "https://late.example/a") == version  # the file was applied before
+
+
+def test_lookup_reads_one_bucket(spark, stored):
+    path, add = stored
+    for number, event_id in enumerate((-7, -9, -8)):
+        add(event_id, "https://twice.example/a", f"2016010{number + 1}000000-00.export.csv")
+    found = catalog_jobs.lookup_url(spark, "no tables needed", "https://twice.example/a", 1, 5, store=path)
+    assert [tuple(r) for r in found.collect()] == [(-9, "https://twice.example/a", "ADDED")]
+    files = found.inputFiles()
+    assert len(files) == 1 and "/urls/" in files[0]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(url," in plan and "Exchange" not in plan
+    assert catalog_jobs.lookup_url(spark, "", "https://twice.example/a", 2, 5, store=path).count() == 0
