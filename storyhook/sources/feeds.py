@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 from storyhook.functions.text import null_if_empty, signed_int, signed_long
 from storyhook.functions.times import batch_time_of, parse_compact_time
+from storyhook.session import run_dir
 
 # Field counts of well-formed lines.
 EVENT_FIELDS = 61
@@ -23,6 +24,7 @@ MENTION_FIELDS = 16
 
 EVENTS = "events"
 MENTIONS = "mentions"
+FILE_ENDINGS = {EVENTS: ".export.csv", MENTIONS: ".mentions.csv"}
 
 EVENT_COLUMNS = [
     "file_name", "line_no", "batch_time", "event_id", "event_date", "actor1", "actor2",
@@ -135,9 +137,7 @@ def select_period(lines: DataFrame, prefix: str) -> DataFrame:
     return lines.where(F.col("file_name").startswith(prefix))
 
 
-def read_feed_files(
-    spark: SparkSession, root: str, feed: str, prefix: str = "",
-) -> DataFrame:
+def read_feed_files(spark: SparkSession, root: str, feed: str, prefix: str = "") -> DataFrame:
     """Raw lines straight from exported files under ``root`` (any Hadoop file
     system, object stores included), selected by name prefix the way the
     exporter names them: ``<prefix>*.export.csv`` for events and
@@ -145,20 +145,30 @@ def read_feed_files(
 
     Returns ``(file_name, line_no, line)``, the columns the scans take.
     """
-    suffix = ".export.csv" if feed == EVENTS else ".mentions.csv"
-    return numbered_lines(spark, root, f"{prefix}*{suffix}")
+    return numbered_lines(spark, root, f"{prefix}*{FILE_ENDINGS[feed]}")
 
 
-def numbered_lines(spark: SparkSession, root: str, pattern: str) -> DataFrame:
-    """Lines of text files with their 1-based number: ``file_name, line_no,
-    line``. A large file is read in blocks by several tasks; the block's start
-    and the order within it give the line's place."""
-    lines = spark.read.option("pathGlobFilter", pattern).text(root).select(
+def numbered_lines(spark: SparkSession, root: str, pattern: str, path: str | None = None) -> DataFrame:
+    """Lines of the text files below ``root`` with their 1-based number:
+    ``file_name, line_no, line``.
+
+    A large file is read in blocks by several tasks, none of which knows how
+    many lines come before its own. So the lines are first stored at ``path``
+    with their block and their order in it. The lines of each block are then
+    counted, and the counts of a file's earlier blocks give the number that a
+    block starts with. No task ever holds or sorts a whole file.
+    """
+    path = path or run_dir(spark, "raw-lines")
+    spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True).text(root).select(
+        F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),
-    )
-    in_file = Window.partitionBy("path").orderBy("block", "place")
-    return lines.select("file_name", F.row_number().over(in_file).alias("line_no"), "line")
+    ).write.parquet(path)
+    lines = spark.read.schema("file string, file_name string, block long, place long, line string").parquet(path)
+    # One row per block. A block is read by one task, so places follow each other.
+    blocks = lines.groupBy("file", "block").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    before = F.coalesce(F.sum("n").over(Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = blocks.select("file", "block", (before - F.col("first") + 1).alias("shift"))
+    return lines.join(starts, ["file", "block"]).select("file_name", (F.col("place") + F.col("shift")).cast("int").alias("line_no"), "line")

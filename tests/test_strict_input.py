@@ -7,7 +7,7 @@ import json
 from pyspark.sql import functions as F
 
 from storyhook.functions.records import decoded_record_columns
-from storyhook.plans import catalog_jobs
+from storyhook.plans import catalog_jobs, raw_jobs, upsert_jobs
 from storyhook.sources import feeds, posts
 
 
@@ -44,4 +44,46 @@ def test_lines_of_raw_files_are_numbered(spark, tmp_path):
         rows = feeds.read_feed_files(spark, str(tmp_path), feeds.EVENTS, "201508").collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 1500
     assert {(r["file_name"], r["line_no"], r["line"]) for r in rows} == {(n, i + 1, t) for n, lines in texts.items() for i, t in enumerate(lines)}
+
+
+def test_several_tasks_number_one_file(spark, tmp_path):
+    (tmp_path / "one.jsonl").write_text("".join(f"{'x' * (i % 50)} {i}\n" for i in range(20_000)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "30000")
+    try:
+        rows = feeds.numbered_lines(spark, str(tmp_path), "*.jsonl", str(tmp_path / "stored"))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert rows.where("line_no != int(substring_index(line, ' ', -1)) + 1").count() == 0
+    assert rows.select("line_no").distinct().count() == 20_000
+    stored = spark.read.parquet(str(tmp_path / "stored"))
+    tasks = stored.groupBy(F.spark_partition_id(), F.input_file_name()).count()
+    assert tasks.count() > 10 and tasks.agg(F.max("count")).first()[0] < 4000
+
+
+def test_posts_of_raw_files_are_linked(spark, tmp_path):
+    """Quotes, blanks and non-ASCII text come through; the catalog stays open
+    for lookups and for further files."""
+    event = lambda i, day, url: "\t".join({0: str(i), 1: day, 6: 'A "q"', 31: "3", 33: "2", 60: url}.get(k, "") for k in range(61))
+    mention = lambda i, at, source: "\t".join([str(i), "20150801000000", at, "1", source, "u"] + [""] * 10)
+    post = lambda text, url: json.dumps({"id": 1, "created_at": "Mon Aug 03 10:00:00 +0000 2015", "full_text": text, "entities": {"urls": [{"expanded_url": url}]}}, ensure_ascii=False)
+    url = 'https://news.example/"é"?a=1&amp;b'
+    text = ' "quoted"\ttab, é漢😀 and a\nbreak '
+    files = {
+        "20150801000000-00.export.csv": [event(7, "20150801", url), "broken", event(9, "20150701", url)],
+        "20150801001500-00.mentions.csv": [mention(7, "20150801003000", "b.example"), mention(7, "20150801001500", "a.example")],
+        "posts-2015080310-00.jsonl": ["{", post(text, url), post("elsewhere", "https://other.example")],
+        "posts-2015080311-00.jsonl": [post(text, url)],
+    }
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(lines) + "\n", encoding="utf-8")
+    folder, store = str(tmp_path), str(tmp_path / "store")
+    rows = raw_jobs.link_raw_files(spark, folder, folder, folder, store).collect()
+    assert sorted((r["file_name"], r["line_no"]) for r in rows) == [("posts-2015080310-00.jsonl", 2), ("posts-2015080311-00.jsonl", 1)]
+    assert {(r["text"], r["first_url"], r["event_id"], r["keywords"], r["n_reports"], r["coverage_minutes"], tuple(r["source_names"])) for r in rows} == {
+        (text, url, 7, 'A "q"', 2, 30, ("a.example", "b.example"))
+    }
+    assert [r["event_id"] for r in upsert_jobs.lookup(spark, store, url, 1, 31).collect()] == [7]
+    (tmp_path / "20150802000000-00.export.csv").write_text(event(8, "20150802", url) + "\n", encoding="utf-8")
+    assert {r["event_id"] for r in raw_jobs.link_raw_files(spark, folder, folder, folder, store).collect()} == {8}
