@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storyhook.operators.rollup import mention_rollup
 from storyhook.operators.sketches import heavy_hitters
+from storyhook.functions.times import span_minutes
 from storyhook.plans.common import mentions, scanned_posts
 
 # log2 of the number of HLL buckets: a relative standard error near 0.8%,
@@ -17,7 +17,7 @@ HLL_LG_K = 14
 def approx_distinct_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct sources per event, from an HLL sketch
     merged map-side: exact for small counts, about 1% error for large ones."""
-    return mentions(spark, data_dir).groupBy("event_id").agg(
+    return mentions(spark, data_dir, "event_id", "source_name").groupBy("event_id").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("source_name", HLL_LG_K)).alias("est_sources")
     )
 
@@ -31,7 +31,8 @@ QUANTILE_ACCURACY = 10_000
 def approx_coverage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and upper quantiles of event coverage minutes from a
     mergeable quantile summary (no global sort)."""
-    r = mention_rollup(mentions(spark, data_dir)).where(F.col("coverage_minutes").isNotNull())
+    longest = F.max(span_minutes("event_ts", "mention_ts")).alias("coverage_minutes")
+    r = mentions(spark, data_dir, "event_id", "event_ts", "mention_ts").groupBy("event_id").agg(longest).where("coverage_minutes is not null")
     agg = r.agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("coverage_minutes", QUANTILES, QUANTILE_ACCURACY).alias("est"),
@@ -50,7 +51,7 @@ HEAVY_HITTER_CAPACITY = 2000
 def approx_top_links(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The most linked URLs, counted once per post line, estimated with a
     mergeable frequent-items summary of bounded size."""
-    links = scanned_posts(spark, data_dir).where(F.col("is_valid")).select(
+    links = scanned_posts(spark, data_dir, "expanded_urls").where(F.col("is_valid")).select(
         F.explode(F.array_distinct(F.filter("expanded_urls", lambda u: u.isNotNull()))).alias("item")
     )
     hh = heavy_hitters(links, HEAVY_HITTER_CAPACITY)

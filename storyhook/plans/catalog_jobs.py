@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from storyhook.functions.text import coverage_label as coverage_label_expr
 from storyhook.functions.text import event_keywords as keywords_expr
 from storyhook.functions.text import pack_list
-from storyhook.functions.times import batch_time_of, span_legacy, span_minutes
+from storyhook.functions.times import span_legacy, span_minutes
 from storyhook.operators import catalog as cat
 from storyhook.operators.rollup import ROLLUP_COLUMNS, mention_rollup as rollup_of
-from storyhook.plans.common import events, mentions
+from storyhook.plans.common import LOOKBACK_COLUMNS, events, mentions
 from storyhook.plans.upsert_jobs import lookup, lookup_rows
 from storyhook.session import configure, run_dir
 from storyhook.sources import feeds, stores, tables
@@ -35,7 +35,7 @@ def scan_period(spark: SparkSession, data_dir: str, prefix: str = "201509") -> D
     configure(spark)
     parts = []
     for feed, name in ((feeds.EVENTS, tables.EVENT_LINES), (feeds.MENTIONS, tables.MENTION_LINES)):
-        lines = feeds.select_period(tables.read_table(spark, data_dir, name), prefix)
+        lines = feeds.select_period(tables.read_table(spark, data_dir, name), prefix, feed)
         parts.append(
             lines.groupBy("file_name").agg(F.count_distinct("line_no").alias("n_lines"))
             .select(F.lit(feed).alias("feed"), "file_name", "n_lines")
@@ -95,8 +95,9 @@ def backfill_periods(
     ev = tables.read_table(spark, data_dir, tables.EVENT_LINES)
     me = tables.read_table(spark, data_dir, tables.MENTION_LINES)
     if periods is None:
-        # One short text for each month.
-        periods = [r["p"] for r in ev.select(F.substring("file_name", 1, 6).alias("p")).distinct().collect()]
+        # One short text for each month. Other names belong to no month.
+        named = ev.where(F.col("file_name").rlike("^[0-9]{6}"))
+        periods = [r["p"] for r in named.select(F.substring("file_name", 1, 6).alias("p")).distinct().collect()]
     path = out_dir or run_dir(spark, "catalog_by_period")
     for period in periods:
         if not (len(period) == 6 and period.isdigit()):
@@ -110,33 +111,39 @@ def backfill_periods(
 
 
 def event_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    return events(spark, data_dir).select("file_name", "line_no", keywords_expr("actor1", "actor2").alias("keywords"))
+    return events(spark, data_dir, "actor1", "actor2").select("file_name", "line_no", keywords_expr("actor1", "actor2").alias("keywords"))
 
 
 def event_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return events(spark, data_dir).select("file_name", "line_no", F.dayofmonth("event_date").alias("event_day"))
+    return events(spark, data_dir, "event_date").select("file_name", "line_no", F.dayofmonth("event_date").alias("event_day"))
 
 
 def mention_span_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mentions(spark, data_dir).select(
+    return mentions(spark, data_dir, "event_time", "mention_time").select(
         "file_name", "line_no", span_legacy("event_time", "mention_time").alias("span_legacy")
     )
 
 
 def mention_span_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mentions(spark, data_dir).select(
+    return mentions(spark, data_dir, "event_ts", "mention_ts").select(
         "file_name", "line_no", span_minutes("event_ts", "mention_ts").alias("span_minutes")
     )
 
 
 def pack_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event, its sorted mention URLs as one tab-joined text."""
-    r = rollup_of(mentions(spark, data_dir))
-    return r.select("event_id", pack_list("mention_urls").alias("urls_text"))
+    urls = mentions(spark, data_dir, "event_id", "mention_url").groupBy("event_id").agg(
+        F.array_sort(F.collect_list("mention_url")).alias("mention_urls")
+    )
+    return urls.select("event_id", pack_list("mention_urls").alias("urls_text"))
 
 
 def coverage_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog_frame(spark, data_dir).select(
+    """How long each events line's event was covered, in words."""
+    longest = mentions(spark, data_dir, "event_id", "event_ts", "mention_ts").groupBy("event_id").agg(
+        F.max(span_minutes("event_ts", "mention_ts")).alias("coverage_minutes")
+    )
+    return events(spark, data_dir, "event_id").join(longest, "event_id", "left").select(
         "file_name", "line_no", coverage_label_expr("coverage_minutes").alias("coverage_label")
     )
 
@@ -145,7 +152,7 @@ def repeated_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events published in more than one line, and whether counts changed."""
     counts = F.struct("n_mentions", "n_sources", "n_articles")
     return (
-        events(spark, data_dir)
+        events(spark, data_dir, "event_id", "batch_time", "n_mentions", "n_sources", "n_articles")
         .groupBy("event_id")
         .agg(
             F.count(F.lit(1)).alias("n_lines"),
@@ -159,12 +166,12 @@ def repeated_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mentions of events absent from the events feed, per event id."""
-    per_event = mentions(spark, data_dir).groupBy("event_id").agg(
+    per_event = mentions(spark, data_dir, "event_id", "source_name", "mention_ts").groupBy("event_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_distinct("source_name").alias("n_sources"),
         F.min("mention_ts").alias("first_mention_ts"),
     )
-    known = events(spark, data_dir).select("event_id")
+    known = events(spark, data_dir, "event_id").select("event_id")
     return per_event.join(known, "event_id", "left_anti")
 
 
@@ -172,12 +179,12 @@ def late_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event, mention lines filed in another month than the event's
     first line, which a month-by-month build never joins to it."""
     months = (
-        events(spark, data_dir)
+        events(spark, data_dir, "event_id", "batch_time")
         .groupBy("event_id")
         .agg(F.min_by(F.substring("file_name", 1, 6), F.struct("batch_time", "file_name")).alias("event_month"))
     )
     per_month = (
-        mentions(spark, data_dir)
+        mentions(spark, data_dir, "event_id")
         .groupBy("event_id", F.substring("file_name", 1, 6).alias("month"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -195,7 +202,7 @@ def late_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_event_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Article URLs cited by several events."""
     return (
-        events(spark, data_dir)
+        events(spark, data_dir, "event_id", "event_date", "url")
         .where(F.col("url").isNotNull())
         .groupBy("url")
         .agg(
@@ -211,7 +218,7 @@ def url_event_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per news source: mention lines, distinct events, and the lower median
     of how many minutes after the event it mentions it."""
-    m = mentions(spark, data_dir).where(F.col("source_name").isNotNull())
+    m = mentions(spark, data_dir, "event_id", "event_ts", "mention_ts", "source_name").where(F.col("source_name").isNotNull())
     m = m.withColumn("span_minutes", span_minutes("event_ts", "mention_ts"))
     return m.groupBy("source_name").agg(
         F.count(F.lit(1)).alias("n_mentions"),
@@ -222,9 +229,9 @@ def source_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of events per band of coverage length."""
-    ids = events(spark, data_dir).select("event_id").distinct()
+    ids = events(spark, data_dir, "event_id").select("event_id").distinct()
     longest = (
-        mentions(spark, data_dir)
+        mentions(spark, data_dir, "event_id", "event_ts", "mention_ts")
         .withColumn("span_minutes", span_minutes("event_ts", "mention_ts"))
         .groupBy("event_id")
         .agg(F.max("span_minutes").alias("c"), F.lit(True).alias("has_mentions"))
@@ -245,7 +252,7 @@ def first_reporting_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event, the source that mentioned it first and how many minutes
     after the event was first seen."""
     m = (
-        mentions(spark, data_dir)
+        mentions(spark, data_dir, "event_id", "event_ts", "mention_ts", "source_name")
         .where(F.col("mention_ts").isNotNull() & F.col("source_name").isNotNull())
         .withColumn("lead_minutes", span_minutes("event_ts", "mention_ts"))
     )
@@ -267,7 +274,7 @@ def first_match(spark: SparkSession, data_dir: str) -> DataFrame:
     linking that URL is matched to."""
     from storyhook.operators.matching import lookback_index
 
-    latest = cat.latest_versions(events(spark, data_dir))
+    latest = cat.latest_versions(events(spark, data_dir, *LOOKBACK_COLUMNS))
     return lookback_index(latest).select("url", "day", "event_id", "event_date")
 
 
@@ -280,7 +287,7 @@ LOOKUP_LAST_DAY = 14
 def store_lookups(spark: SparkSession, data_dir: str, path: str) -> None:
     """Store what lookups by URL need to know of every events line."""
     store = BucketStore(spark, path)
-    store.rewrite("urls", lookup_rows(cat.project_events(events(spark, data_dir))), "url")
+    store.rewrite("urls", lookup_rows(cat.project_events(events(spark, data_dir, *LOOKBACK_COLUMNS, "actor1", "actor2"))), "url")
     store.commit()
 
 

@@ -12,11 +12,13 @@ from storyhook.functions.times import lookback_day_range, to_topic_time
 from storyhook.operators import catalog as cat
 from storyhook.operators import matching
 from storyhook.operators.filters import filter_domain as keep_listed_hosts
-from storyhook.plans.common import events, extracted_posts, mentions, scanned_posts
+from storyhook.plans.common import LOOKBACK_COLUMNS, events, extracted_posts, mentions, scanned_posts
 from storyhook.session import configure, run_dir
 from storyhook.sources import posts as post_source
 from storyhook.sources import stores, tables
 
+# What matching needs of a scanned post.
+LINK_COLUMNS = ("id", "created_at", "expanded_urls")
 MATCH_COLUMNS = ["file_name", "line_no", "post_id", "posted_at", "first_url", "event_id", "event_date"]
 
 
@@ -33,17 +35,17 @@ def extract_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_post_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    return post_source.post_time_columns(scanned_posts(spark, data_dir))
+    return post_source.post_time_columns(scanned_posts(spark, data_dir, "created_at"))
 
 
 def expand_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return post_source.expand_urls(scanned_posts(spark, data_dir))
+    return post_source.expand_urls(scanned_posts(spark, data_dir, "expanded_urls"))
 
 
 def primary_url(spark: SparkSession, data_dir: str) -> DataFrame:
     """First link of each post (a later link never stands in) and its number
     of links."""
-    p = extracted_posts(spark, data_dir)
+    p = extracted_posts(spark, data_dir, "expanded_urls")
     return p.select(
         "file_name", "line_no",
         F.get(F.col("urls"), 0).alias("first_url"),
@@ -54,7 +56,7 @@ def primary_url(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookback_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dated post's lookback window, as dates and as the historical
     zero-padded day-of-month range."""
-    p = extracted_posts(spark, data_dir).where(F.col("posted_at").isNotNull())
+    p = extracted_posts(spark, data_dir, "created_at").where(F.col("posted_at").isNotNull())
     day = F.to_date("posted_at")
     day_from, day_to = lookback_day_range(day)
     return p.select(
@@ -66,7 +68,7 @@ def lookback_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each extracted post as the 3-element JSON record of the post topic."""
-    p = extracted_posts(spark, data_dir)
+    p = extracted_posts(spark, data_dir, "created_at", "expanded_urls", "full_text")
     return p.select(
         "file_name", "line_no",
         encode_post_record(to_topic_time("posted_at"), "urls", "text").alias("value"),
@@ -76,7 +78,7 @@ def encode_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_domain(spark: SparkSession, data_dir: str, hosts: DataFrame | None = None) -> DataFrame:
     """Posts whose first link points to a listed news host (or a subdomain
     of one); with an empty list every post with a first link passes."""
-    p = extracted_posts(spark, data_dir).select(
+    p = extracted_posts(spark, data_dir, "expanded_urls").select(
         "file_name", "line_no", F.get(F.col("urls"), 0).alias("first_url")
     ).where(F.col("first_url").isNotNull())
     if hosts is None:
@@ -96,7 +98,7 @@ def dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_linked_urls(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` URLs linked by the most distinct post lines, exactly."""
-    links = scanned_posts(spark, data_dir).where(F.col("is_valid")).select(
+    links = scanned_posts(spark, data_dir, "expanded_urls").where(F.col("is_valid")).select(
         F.explode(F.array_distinct(F.filter("expanded_urls", lambda u: u.isNotNull()))).alias("url")
     )
     counts = links.groupBy("url").agg(F.count(F.lit(1)).alias("n_posts"))
@@ -108,12 +110,13 @@ def top_linked_urls(spark: SparkSession, data_dir: str, k: int = 20) -> DataFram
 # ---------------------------------------------------------------- matching
 
 def lookback_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    return matching.lookback_index(cat.latest_versions(events(spark, data_dir)))
+    return matching.lookback_index(cat.latest_versions(events(spark, data_dir, *LOOKBACK_COLUMNS)))
 
 
 def matches(spark: SparkSession, data_dir: str, posts: DataFrame | None = None, how: str = "inner") -> DataFrame:
-    """Linked posts joined to the lookback index on first link and day."""
-    p = posts if posts is not None else extracted_posts(spark, data_dir)
+    """Linked posts joined to the lookback index on first link and day. They
+    come without their text unless ``posts`` have it."""
+    p = posts if posts is not None else extracted_posts(spark, data_dir, *LINK_COLUMNS)
     return matching.match_first_links(p, lookback_index(spark, data_dir), how=how)
 
 
@@ -124,7 +127,7 @@ def match_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     The stored table holds the post columns, then the catalog columns of the
     event. Mentions are rolled up for linked events only.
     """
-    m = matches(spark, data_dir).select(
+    m = matches(spark, data_dir, extracted_posts(spark, data_dir)).select(
         "file_name", "line_no", "post_id", "posted_at", "urls", "text", "first_url", "event_id", "event_date",
     )
     linked = mentions(spark, data_dir).join(m.select("event_id"), "event_id", "left_semi")
@@ -140,14 +143,14 @@ def match_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def match_posts_day_of_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The historical matching mode on days of the month only."""
-    index = matching.day_of_month_index(cat.latest_versions(events(spark, data_dir)))
-    m = matching.match_first_links_day_of_month(extracted_posts(spark, data_dir), index)
+    index = matching.day_of_month_index(cat.latest_versions(events(spark, data_dir, *LOOKBACK_COLUMNS)))
+    m = matching.match_first_links_day_of_month(extracted_posts(spark, data_dir, *LINK_COLUMNS), index)
     return m.select(*MATCH_COLUMNS)
 
 
 def match_all_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link of a post matched to its event of the preceding week."""
-    m = matching.match_every_link(extracted_posts(spark, data_dir), lookback_index(spark, data_dir))
+    m = matching.match_every_link(extracted_posts(spark, data_dir, *LINK_COLUMNS), lookback_index(spark, data_dir))
     return m.select("file_name", "line_no", "pos", "post_id", "posted_at", "link", "event_id", "event_date")
 
 
@@ -182,10 +185,11 @@ def match_lag_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _posts_with_match(spark: SparkSession, data_dir: str, with_user: bool = False) -> DataFrame:
+def _posts_with_match(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     """All extracted posts with ``linked`` and the matched ``event_id`` (null
-    when none); one left join, so every report below needs no second pass."""
-    p = extracted_posts(spark, data_dir, with_user=with_user)
+    when none); one left join, so every report below needs no second pass.
+    ``more`` names further columns of the scan."""
+    p = extracted_posts(spark, data_dir, *LINK_COLUMNS, *more)
     ix = lookback_index(spark, data_dir).withColumnRenamed("url", "first_url").withColumnRenamed("day", "post_day")
     linked = F.col("posted_at").isNotNull() & (F.coalesce(F.size("urls"), F.lit(0)) > 0)
     p = p.withColumn("linked", F.coalesce(linked, F.lit(False))).withColumn(
@@ -216,7 +220,7 @@ def match_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_event_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per posting account: posts, matched posts and distinct events; the
     per-user results are stored as a table."""
-    p = _posts_with_match(spark, data_dir, with_user=True).where(F.col("user_id").isNotNull())
+    p = _posts_with_match(spark, data_dir, "user_id").where(F.col("user_id").isNotNull())
     out = p.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_posts"),
         F.count_if(F.col("event_id").isNotNull()).alias("n_matched"),
@@ -234,7 +238,7 @@ def text_event_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
     by text similarity to the posts the URL match linked to each event."""
     from storyhook.operators.text_match import assign, train
 
-    p = _posts_with_match(spark, data_dir)
+    p = _posts_with_match(spark, data_dir, "full_text")
     linked = p.where(F.col("event_id").isNotNull())
     model = train(linked.select("text", "event_id", "event_date"))
     unlinked = p.where(F.col("posted_at").isNotNull() & F.col("event_id").isNull()).select(

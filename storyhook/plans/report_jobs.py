@@ -10,7 +10,7 @@ from storyhook.functions.text import event_keywords
 from storyhook.functions.times import parse_topic_time
 from storyhook.operators.catalog import latest_versions
 from storyhook.operators.filters import host_suffixes, listed_hosts
-from storyhook.plans.common import events, extracted_posts, mentions, messages
+from storyhook.plans.common import LOOKBACK_COLUMNS, events, extracted_posts, mentions, messages
 from storyhook.plans.post_jobs import matches
 from storyhook.plans.story_jobs import story_clusters
 from storyhook.sources import tables
@@ -20,7 +20,7 @@ from storyhook.sources.topics import decode
 def news_post_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each event and day, how many news mentions and how many linking
     posts it drew, and the totals up to that day."""
-    news = mentions(spark, data_dir).where(F.col("mention_ts").isNotNull()).select(
+    news = mentions(spark, data_dir, "event_id", "mention_ts").where(F.col("mention_ts").isNotNull()).select(
         "event_id", F.to_date("mention_ts").alias("day"), F.lit(1).alias("news"), F.lit(0).alias("posts")
     )
     # A record delivered again has the same value: one post.
@@ -42,7 +42,7 @@ def source_corroboration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per news source: how many events it mentions, how many of these other
     sources mention too, and whether the source is on the host list."""
     source = F.lower(F.trim("source_name"))
-    pairs = mentions(spark, data_dir).where(source != "").select("event_id", source.alias("source")).distinct()
+    pairs = mentions(spark, data_dir, "event_id", "source_name").where(source != "").select("event_id", source.alias("source")).distinct()
     shared = pairs.groupBy("event_id").agg((F.count(F.lit(1)) > 1).alias("shared"))
     sources = pairs.join(shared, "event_id").groupBy("source").agg(
         F.count(F.lit(1)).alias("n_events"), F.count_if("shared").alias("n_corroborated")
@@ -71,7 +71,7 @@ def search_platforms(spark: SparkSession, data_dir: str, text: str = "port strik
     def hit(column: Column) -> Column:
         return (F.size(wanted) > 0) & (F.size(F.array_except(wanted, words(F.coalesce(column, F.lit(""))))) == 0)
 
-    catalog = latest_versions(events(spark, data_dir)).select(
+    catalog = latest_versions(events(spark, data_dir, *LOOKBACK_COLUMNS, "actor1", "actor2")).select(
         "event_id", "event_date", event_keywords("actor1", "actor2").alias("keywords"), "url"
     )
     posts = extracted_posts(spark, data_dir).where(hit(F.col("text")))
@@ -86,7 +86,7 @@ def story_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each story with its number of events, first and last event date, and the
     number of posts that link to it."""
     stories = story_clusters(spark, data_dir).select("event_id", "cluster_id")
-    dates = latest_versions(events(spark, data_dir)).select("event_id", "event_date")
+    dates = latest_versions(events(spark, data_dir, "event_id", "batch_time", "event_date")).select("event_id", "event_date")
     sizes = stories.join(dates, "event_id", "left").groupBy("cluster_id").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.min("event_date").alias("first_event_date"),

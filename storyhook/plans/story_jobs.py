@@ -12,8 +12,8 @@ from storyhook.plans.common import events, mentions
 def story_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event of either feed with the smallest event id of its story and
     the story's size. Only URLs shared by two or more events become edges."""
-    ev = events(spark, data_dir)
-    me = mentions(spark, data_dir)
+    ev = events(spark, data_dir, "event_id", "url")
+    me = mentions(spark, data_dir, "event_id", "mention_url")
     nodes = ev.select("event_id").unionByName(me.select("event_id")).distinct()
     membership = (
         ev.where(F.col("url").isNotNull()).select("event_id", "url")

@@ -59,22 +59,23 @@ def line_check(lines: DataFrame, n_fields: int) -> DataFrame:
     )
 
 
-def distinct_lines(df: DataFrame) -> DataFrame:
-    """One row per ``(file_name, line_no)``.
+def distinct_lines(df: DataFrame, columns: tuple[str, ...] = ()) -> DataFrame:
+    """One row per ``(file_name, line_no)``, with all columns or only those.
 
     Rows equal in ``(file_name, line_no)`` are copies of one line, so their
-    parsed values are equal too and a plain ``distinct`` over the projected
-    columns keeps exactly one row per line. Unlike keeping the first of
-    several string columns, it runs as a hash aggregate (partial, map-side)
-    and the shuffle carries only the parsed columns callers asked for."""
-    return df.distinct()
+    parsed values are equal too and a plain ``distinct`` keeps exactly one row
+    per line. Unlike keeping the first of several string columns, it runs as a
+    hash aggregate (partial, map-side). Spark cannot leave out columns that it
+    groups by: name those you need, or the shuffle carries all of them."""
+    return (df.select("file_name", "line_no", *columns) if columns else df).distinct()
 
 
-def scan_events(lines: DataFrame, n_fields: int = EVENT_FIELDS) -> DataFrame:
+def scan_events(lines: DataFrame, n_fields: int = EVENT_FIELDS, columns: tuple[str, ...] = ()) -> DataFrame:
     """Typed events from raw event lines, one row per well-formed line.
 
     Columns: file_name, line_no, batch_time, event_id, event_date, actor1,
-    actor2, n_mentions, n_sources, n_articles, url.
+    actor2, n_mentions, n_sources, n_articles, url; or the first two and
+    ``columns``.
     """
     checked = line_check(lines, n_fields).where(F.col("reason").isNull())
     f = F.col("fields")
@@ -92,14 +93,15 @@ def scan_events(lines: DataFrame, n_fields: int = EVENT_FIELDS) -> DataFrame:
         signed_int(_field(f, 33)).alias("n_articles"),
         _field(f, 60).alias("url"),
     )
-    return distinct_lines(typed)
+    return distinct_lines(typed, columns)
 
 
-def scan_mentions(lines: DataFrame, n_fields: int = MENTION_FIELDS) -> DataFrame:
+def scan_mentions(lines: DataFrame, n_fields: int = MENTION_FIELDS, columns: tuple[str, ...] = ()) -> DataFrame:
     """Typed mentions from raw mention lines, one row per well-formed line.
 
     Columns: file_name, line_no, event_id, event_time, mention_time (the raw
-    14-digit texts), event_ts, mention_ts, source_name, mention_url.
+    14-digit texts), event_ts, mention_ts, source_name, mention_url; or the
+    first two and ``columns``.
     """
     checked = line_check(lines, n_fields).where(F.col("reason").isNull())
     f = F.col("fields")
@@ -114,7 +116,7 @@ def scan_mentions(lines: DataFrame, n_fields: int = MENTION_FIELDS) -> DataFrame
         _field(f, 4).alias("source_name"),
         _field(f, 5).alias("mention_url"),
     )
-    return distinct_lines(typed)
+    return distinct_lines(typed, columns)
 
 
 def malformed_lines(lines: DataFrame, feed: str, n_fields: int) -> DataFrame:
@@ -128,13 +130,14 @@ def malformed_lines(lines: DataFrame, feed: str, n_fields: int) -> DataFrame:
     )
 
 
-def select_period(lines: DataFrame, prefix: str) -> DataFrame:
+def select_period(lines: DataFrame, prefix: str, feed: str | None = None) -> DataFrame:
     """Lines of the batch files whose name starts with ``prefix``: 4 digits
-    pick a year, 6 a month, 8 a day and 14 one 15-minute batch. On Parquet the
-    prefix test is pushed into the scan."""
+    pick a year, 6 a month, 8 a day and 14 one 15-minute batch. With ``feed``
+    the name must also end as that feed's files do. On Parquet both tests are
+    pushed into the scan."""
     if not (prefix.isdigit() and len(prefix) in (4, 6, 8, 14)):
         raise ValueError(f"period prefix must be 4, 6, 8 or 14 digits, got {prefix!r}")
-    return lines.where(F.col("file_name").startswith(prefix))
+    return lines.where(F.col("file_name").startswith(prefix) & F.col("file_name").endswith(FILE_ENDINGS.get(feed, "")))
 
 
 def read_feed_files(spark: SparkSession, root: str, feed: str, prefix: str = "") -> DataFrame:

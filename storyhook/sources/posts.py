@@ -22,11 +22,12 @@ POST_SCHEMA = (
 )
 
 
-def scan_posts(lines: DataFrame, with_user: bool = False, dedupe: bool = True) -> DataFrame:
+def scan_posts(lines: DataFrame, with_user: bool = False, dedupe: bool = True, columns: tuple[str, ...] = ()) -> DataFrame:
     """Parsed posts, one row per distinct ``(file_name, line_no)``.
 
     Columns: file_name, line_no, is_valid, id, created_at, full_text,
-    expanded_urls (null items kept, in order), and ``user_id`` when asked.
+    expanded_urls (null items kept, in order), and ``user_id`` when asked; or
+    the first three and ``columns``.
     """
     valid, j = F.col("is_valid"), F.col("post")
     cols = [
@@ -48,22 +49,21 @@ def scan_posts(lines: DataFrame, with_user: bool = False, dedupe: bool = True) -
         F.from_json("line", POST_SCHEMA).alias("post"),
     )
     out = parsed.select(*cols)
-    return distinct_lines(out) if dedupe else out
+    return distinct_lines(out, ("is_valid", *columns) if columns else ()) if dedupe else out
 
 
 def extract_posts(posts: DataFrame) -> DataFrame:
-    """Reduce scanned posts to ``post_id, posted_at, urls, text``; invalid lines
-    are dropped, posts without links are kept."""
-    out = posts.where(F.col("is_valid")).select(
-        "file_name",
-        "line_no",
-        F.col("id").alias("post_id"),
-        parse_post_created_at("created_at").alias("posted_at"),
-        F.col("expanded_urls").alias("urls"),
-        F.col("full_text").alias("text"),
-        *(["user_id"] if "user_id" in posts.columns else []),
-    )
-    return out
+    """Reduce scanned posts to ``post_id, posted_at, urls, text``, as far as
+    they were scanned; invalid lines are dropped, posts without links are
+    kept."""
+    parts = {
+        "id": F.col("id").alias("post_id"),
+        "created_at": parse_post_created_at("created_at").alias("posted_at"),
+        "expanded_urls": F.col("expanded_urls").alias("urls"),
+        "full_text": F.col("full_text").alias("text"),
+        "user_id": F.col("user_id"),
+    }
+    return posts.where(F.col("is_valid")).select("file_name", "line_no", *(c for name, c in parts.items() if name in posts.columns))
 
 
 def post_time_columns(posts: DataFrame) -> DataFrame:
