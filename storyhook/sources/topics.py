@@ -15,6 +15,10 @@ from storyhook.functions.records import POST_ARITY, decoded_record_columns
 from storyhook.functions.text import first_item
 from storyhook.functions.times import parse_topic_time
 
+# The record header that says what a record was published for.
+DELIVERY_HEADER = "delivery-id"
+KAFKA_READ_OPTIONS = {"startingOffsets": "earliest", "includeHeaders": "true"}
+
 TOPIC_SCHEMA = (
     "topic string, partition int, offset bigint, msg_key string, msg_ts timestamp, value string"
 )
@@ -37,6 +41,31 @@ def qualified_posts(decoded: DataFrame) -> DataFrame:
     )
 
 
+def from_kafka(records: DataFrame) -> DataFrame:
+    """Rows of Spark's Kafka source in the common layout, with the
+    ``delivery_id`` of their header where headers were read."""
+    sent = F.filter("headers", lambda h: h["key"] == DELIVERY_HEADER)
+    headers = [F.get(sent, F.lit(0))["value"].cast("string").alias("delivery_id")] if "headers" in records.columns else []
+    return records.select(
+        "topic", "partition", "offset",
+        F.col("key").cast("string").alias("msg_key"),
+        F.col("timestamp").alias("msg_ts"),
+        F.col("value").cast("string").alias("value"),
+        *headers,
+    )
+
+
+def once(records: DataFrame) -> DataFrame:
+    """``records`` without those delivered again: of equal ``delivery_id`` the
+    first by partition and offset stays. Records without one all stay, and so
+    do equal values that were sent for different sources."""
+    if "delivery_id" not in records.columns:
+        return records
+    first = F.min_by(F.struct(*records.columns), F.struct("partition", "offset")).alias("first")
+    known = records.where(F.col("delivery_id").isNotNull()).groupBy("delivery_id").agg(first).select("first.*")
+    return known.unionByName(records.where(F.col("delivery_id").isNull()))
+
+
 def read_topic(
     spark: SparkSession, fmt: str, options: dict[str, str], schema: str = TOPIC_SCHEMA,
     stream: bool = False,
@@ -46,18 +75,12 @@ def read_topic(
     With ``fmt="kafka"`` the options are passed to the Kafka source
     (``kafka.bootstrap.servers``, ``subscribe``...; a new stream starts at the
     earliest record unless ``startingOffsets`` says otherwise) and its
-    columns are renamed to the common layout. Any file format holding the
+    columns are renamed to the common layout, see :func:`from_kafka`. Any file format holding the
     common columns works as well, which is how the jobs run without a broker.
     """
     reader = spark.readStream if stream else spark.read
     if fmt == "kafka":
-        df = reader.format("kafka").options(**{"startingOffsets": "earliest"} | options).load()
-        return df.select(
-            "topic", "partition", "offset",
-            F.col("key").cast("string").alias("msg_key"),
-            F.col("timestamp").alias("msg_ts"),
-            F.col("value").cast("string").alias("value"),
-        )
+        return from_kafka(reader.format("kafka").options(**KAFKA_READ_OPTIONS | options).load())
     path = options["path"]
     rest = {k: v for k, v in options.items() if k != "path"}
     return reader.format(fmt).schema(schema).options(**rest).load(path)
