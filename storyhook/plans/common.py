@@ -24,6 +24,13 @@ def mentions(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return feeds.scan_mentions(tables.read_table(spark, data_dir, tables.MENTION_LINES), columns=columns)
 
 
+def repeated_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mentions with copies of their lines, for results that copies leave as
+    they are. No shuffle is needed to read them."""
+    configure(spark)
+    return feeds.scan_mentions(tables.read_table(spark, data_dir, tables.MENTION_LINES), dedupe=False)
+
+
 def scanned_posts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Posts with their file and line, and all or the given columns."""
     configure(spark)

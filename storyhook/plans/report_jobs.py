@@ -10,9 +10,10 @@ from storyhook.functions.text import event_keywords
 from storyhook.functions.times import parse_topic_time
 from storyhook.operators.catalog import latest_versions
 from storyhook.operators.filters import host_suffixes, listed_hosts
-from storyhook.plans.common import LOOKBACK_COLUMNS, events, extracted_posts, mentions, messages
+from storyhook.plans.common import LOOKBACK_COLUMNS, events, extracted_posts, mentions, messages, repeated_mentions
 from storyhook.plans.post_jobs import matches
 from storyhook.plans.story_jobs import story_clusters
+from storyhook.session import run_dir
 from storyhook.sources import tables
 from storyhook.sources.topics import decode
 
@@ -38,10 +39,15 @@ def news_post_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _source() -> Column:
+    """A mention's source, without blanks around it and in lower case."""
+    return F.lower(F.trim("source_name"))
+
+
 def source_corroboration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per news source: how many events it mentions, how many of these other
     sources mention too, and whether the source is on the host list."""
-    source = F.lower(F.trim("source_name"))
+    source = _source()
     pairs = mentions(spark, data_dir, "event_id", "source_name").where(source != "").select("event_id", source.alias("source")).distinct()
     shared = pairs.groupBy("event_id").agg((F.count(F.lit(1)) > 1).alias("shared"))
     sources = pairs.join(shared, "event_id").groupBy("source").agg(
@@ -58,6 +64,34 @@ def source_corroboration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Sources of one event that a task pairs with all others at most, on average.
+SOURCES_PER_BLOCK = 500
+
+
+def source_followers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every two sources that report an event in common: how many such
+    events there are, and how often each of the two was first.
+
+    The sources of an event are dealt into blocks of bounded size, so that an
+    event which everyone reports is compared by many tasks."""
+    source, path = _source(), run_dir(spark, "first-reports")
+    repeated_mentions(spark, data_dir).where((source != "") & F.col("mention_ts").isNotNull()).groupBy(
+        "event_id", source.alias("source")
+    ).agg(F.min("mention_ts").alias("at")).write.parquet(path)
+    reports = spark.read.schema("event_id bigint, source string, at timestamp").parquet(path)
+    blocks = reports.groupBy("event_id").agg(F.count("*").alias("n")).where("n > 1").select(
+        "event_id", F.ceil(F.col("n") / SOURCES_PER_BLOCK).alias("blocks")
+    )
+    shared = reports.join(blocks, "event_id")
+    a = shared.select(
+        "event_id", F.col("source").alias("source_a"), F.col("at").alias("a_at"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")
+    )
+    b = shared.select("event_id", F.col("source").alias("source_b"), F.col("at").alias("b_at"), F.pmod(F.xxhash64("source"), "blocks").alias("block"))
+    return a.join(b, ["event_id", "block"]).where("source_a < source_b").groupBy("source_a", "source_b").agg(
+        F.count("*").alias("n_shared"), F.count_if(F.col("a_at") < F.col("b_at")).alias("n_a_first"), F.count_if(F.col("b_at") < F.col("a_at")).alias("n_b_first")
+    )
+
+
 def words(text: Column) -> Column:
     """Runs of letters, combining marks and digits of any script, lower-cased."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"([\p{L}\p{M}\p{Nd}]+)"), F.lit(1))

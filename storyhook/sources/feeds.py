@@ -96,12 +96,14 @@ def scan_events(lines: DataFrame, n_fields: int = EVENT_FIELDS, columns: tuple[s
     return distinct_lines(typed, columns)
 
 
-def scan_mentions(lines: DataFrame, n_fields: int = MENTION_FIELDS, columns: tuple[str, ...] = ()) -> DataFrame:
+def scan_mentions(lines: DataFrame, n_fields: int = MENTION_FIELDS, columns: tuple[str, ...] = (), dedupe: bool = True) -> DataFrame:
     """Typed mentions from raw mention lines, one row per well-formed line.
 
     Columns: file_name, line_no, event_id, event_time, mention_time (the raw
     14-digit texts), event_ts, mention_ts, source_name, mention_url; or the
-    first two and ``columns``.
+    first two and ``columns``. Without ``dedupe`` copies of a line stay, which
+    saves a shuffle where they do not change the result (minima, distinct
+    values).
     """
     checked = line_check(lines, n_fields).where(F.col("reason").isNull())
     f = F.col("fields")
@@ -116,7 +118,7 @@ def scan_mentions(lines: DataFrame, n_fields: int = MENTION_FIELDS, columns: tup
         _field(f, 4).alias("source_name"),
         _field(f, 5).alias("mention_url"),
     )
-    return distinct_lines(typed, columns)
+    return distinct_lines(typed, columns) if dedupe else typed
 
 
 def malformed_lines(lines: DataFrame, feed: str, n_fields: int) -> DataFrame:

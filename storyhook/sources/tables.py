@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 EVENT_LINES = "event_lines"
 MENTION_LINES = "mention_lines"
 POST_LINES = "post_lines"
+STORY_POST_LINES = "story_post_lines"
 # Topic records: (topic, partition, offset, msg_key, msg_ts, value).
 POST_MESSAGES = "post_messages"
 MATCH_MESSAGES = "match_messages"

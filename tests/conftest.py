@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["event_lines", "mention_lines", "post_lines", "post_messages", "match_messages", "host_allowlist"]
+TABLES = ["event_lines", "mention_lines", "post_lines", "story_post_lines", "post_messages", "match_messages", "host_allowlist"]
 
 
 def data_root() -> str:

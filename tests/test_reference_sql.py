@@ -7,13 +7,13 @@ import os
 
 import pytest
 
-from storyhook.plans import catalog_jobs, post_jobs, report_jobs, topic_jobs
+from storyhook.plans import catalog_jobs, post_jobs, reader_jobs, report_jobs, topic_jobs
 from storyhook.plans.oracle import oracle_queries
 from tests.conftest import data_root, duck, rows_of_duck, rows_of_spark
 
 JOBS = {
     name: found
-    for module in (catalog_jobs, post_jobs, report_jobs, topic_jobs)
+    for module in (catalog_jobs, post_jobs, reader_jobs, report_jobs, topic_jobs)
     for name, found in vars(module).items()
     # A module also holds what it imports, under names that queries may share.
     if getattr(found, "__module__", None) == module.__name__
