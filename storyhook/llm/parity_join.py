@@ -11,7 +11,8 @@ a document that meets others by fewer, say by one common passage, is left out.
 
 Documents that meet are compared through a common leader. Their differences
 from the leader's set give the exact similarity of every two of them, at the
-cost of a few values per document instead of whole sets.
+cost of a few values per document instead of whole sets. Those linked to the
+leader are one group already, so only the others are compared further.
 """
 
 from __future__ import annotations
@@ -129,13 +130,14 @@ def sketch(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def _differences(pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Shingles that only one of ``text`` and ``leader_text`` has. A document
-    that met nobody but the leader is left out unless the two are linked."""
+    """Whether ``text`` and ``leader_text`` are ``linked``, and the shingles that
+    only one of them has. These are null where the document met nobody but the
+    leader, and such a document is left out unless it is linked."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         leaders: dict[int, np.ndarray] = {}
         for batch in batches:
-            out: dict[str, list] = {"leader": [], "node": [], "n": [], "differs": []}
+            out: dict[str, list] = {"leader": [], "node": [], "linked": [], "n": [], "differs": []}
             members = _sets(batch.column("text"), words)
             heads = batch.column("leader").to_pylist()
             crowds = batch.column("crowd").to_pylist()
@@ -145,15 +147,17 @@ def _differences(pairs: DataFrame, words: int, percent: int) -> DataFrame:
                     leaders = {leader: next(_sets(batch.column("leader_text").slice(i, 1), words))}
                 differs = np.setxor1d(own, leaders[leader], True)
                 union = (len(own) + len(leaders[leader]) + len(differs)) // 2
-                if not crowd and 100 * (union - len(differs)) < percent * union:
+                linked = 100 * (union - len(differs)) >= percent * union
+                if not crowd and not linked:
                     continue
                 out["leader"].append(leader)
                 out["node"].append(node)
+                out["linked"].append(linked)
                 out["n"].append(len(own))
-                out["differs"].append(differs.tobytes())
-            yield pa.RecordBatch.from_pydict(out, schema=pa.schema([("leader", pa.int64()), ("node", pa.int64()), ("n", pa.int64()), ("differs", pa.binary())]))
+                out["differs"].append(differs.tobytes() if crowd else None)
+            yield pa.RecordBatch.from_pydict(out, schema=pa.schema([("leader", pa.int64()), ("node", pa.int64()), ("linked", pa.bool_()), ("n", pa.int64()), ("differs", pa.binary())]))
 
-    return pairs.select("leader", "node", "crowd", "text", "leader_text").mapInArrow(run, "leader long, node long, n long, differs binary")
+    return pairs.select("leader", "node", "crowd", "text", "leader_text").mapInArrow(run, "leader long, node long, linked boolean, n long, differs binary")
 
 
 def _sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -206,18 +210,29 @@ def _links(percent: int):
     return run
 
 
-def _blocks(members: DataFrame) -> DataFrame:
-    """Deal each leader's documents into blocks so that every two of them meet
-    in one: documents are cut into parts, and each two parts form a block."""
-    parts = members.groupBy("leader").agg(F.ceil(F.count("*") * 2 / BLOCK).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    # A single part is a block of its own.
-    others = F.when(F.col("parts") > 1, F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: p != F.col("part"))).otherwise(F.array("part"))
+def _blocks(members: DataFrame, path: str) -> DataFrame:
+    """Deal each leader's documents into blocks so that every one not linked to
+    the leader meets all others in one of them.
+
+    Documents of either kind are cut into parts, first those not linked. Each
+    of these parts forms a block with every other part. Few documents are one
+    block, and a leader that all are linked to has none.
+    """
+    compared = members.where("differs is not null")
+    parts = lambda n: F.ceil(n * 2 / BLOCK).cast("int")
+    apart, linked = F.count_if(~F.col("linked")), F.count_if("linked")
+    counts = compared.groupBy("leader").agg(parts(apart).alias("apart"), parts(linked).alias("near"), (F.count("*") <= BLOCK).alias("few")).where("apart > 0")
+    part = F.pmod(F.xxhash64("node"), F.when(F.col("linked"), F.col("near")).otherwise(F.col("apart"))).cast("int")
+    last = F.when(F.col("linked"), F.col("apart")).otherwise(F.col("apart") + F.col("near")) - 1
+    others = F.filter(F.sequence(F.lit(0), last), lambda p: p != F.col("part"))
     return (
-        members.join(parts, "leader")
-        .withColumn("part", part)
-        .withColumn("other", F.explode(others))
+        # Stored, so that Spark knows how few leaders are left.
+        compared.join(stored(counts, path), "leader")
+        .withColumn("part", F.when(F.col("few"), 0).otherwise(part + F.when(F.col("linked"), F.col("apart")).otherwise(0)))
+        .withColumn("other", F.explode(F.when(F.col("few"), F.array(F.lit(0))).otherwise(others)))
         .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+        # After a join by leader, all blocks of a leader would stay in one task.
+        .repartition("leader", "low", "high")
     )
 
 
@@ -263,8 +278,9 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     texts = stored(docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").select("node", "text"), f"{folder}/texts")
     compared = pairs.join(texts, "node").join(texts.select(F.col("node").alias("leader"), F.col("text").alias("leader_text")), "leader")
     members = stored(_differences(compared, words, percent), f"{folder}/differences")
-    links = _blocks(members).groupBy("leader", "low", "high").applyInPandas(_links(percent), "a long, b long")
-    groups = edge_components(stored(links, f"{folder}/links"))
+    found = _blocks(members, f"{folder}/blocks").groupBy("leader", "low", "high").applyInPandas(_links(percent), "a long, b long")
+    links = stored(members.where("linked").select(F.col("leader").alias("a"), F.col("node").alias("b")).union(found), f"{folder}/links")
+    groups = edge_components(links)
 
     grouped = sources.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from storyhook.llm import parity_join
 from storyhook.llm.parity_join import similar_groups
 
 
@@ -62,6 +63,16 @@ def test_groups_equal_brute_force(spark, size, percent):
     assert got == _brute(docs, size, percent)
 
 
+def test_many_documents_of_one_leader(spark, monkeypatch):
+    """Chains of made-up copies, each a little further from the first, dealt
+    into blocks much smaller than a chain."""
+    monkeypatch.setattr(parity_join, "BLOCK", 8)
+    docs = [(100 * chain + i, " ".join(f"w{n}" for n in range(i + 1000 * chain, i + 60 + 1000 * chain))) for chain in range(2) for i in range(0, 90, 1)]
+    docs += [(1000 + i, " ".join(f"w{n}" for n in range(i, i + 60)) + f" end{i}") for i in range(0, 60, 7)]
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in similar_groups(spark.createDataFrame(docs, "doc_id long, text string"), 3, 90).collect()}
+    assert got == _brute(docs, 3, 90)
+
+
 def test_sets_of_half_the_size(spark):
     """Similar sets whose sizes lie far apart."""
     words = [f"w{i}" for i in range(12)]
