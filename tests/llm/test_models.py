@@ -35,6 +35,17 @@ def test_quality_of_held_out_texts(spark):
     assert quality_model.score(docs.limit(0), quality_model.train(docs, labels.limit(0))).count() == 0
 
 
+def test_quality_told_by_metadata(spark):
+    """Equal texts, made up, whose quality only their site and kind together tell."""
+    rows = [(i, "the same text", ("a", "b", None)[i % 3], i // 3 % 2, int((i % 3 == 0) == (i // 3 % 2 == 0))) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, site string, metadata int, good int")
+    model = quality_model.train(docs, docs.where("doc_id < 450").select("doc_id", "good"), metadata=("site", "metadata"))
+    scores = {r["doc_id"]: r["score"] for r in quality_model.score(docs, model).collect()}
+    assert all((scores[r[0]] >= 0.5) == bool(r[4]) for r in rows[450:])
+    plain = quality_model.score(docs, quality_model.train(docs, docs.select("doc_id", "good")))
+    assert plain.select("score").distinct().count() == 1
+
+
 @needs_tokenizers
 def test_totals_follow_inserts_revisions_and_deletes(spark, tmp_path):
     tokenizer = token_rollups.Tokenizer("v1", os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken"))
