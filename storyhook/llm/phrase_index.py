@@ -20,6 +20,8 @@ WINDOW_WORDS = 10
 # Words to each side of a phrase's rarest term among which the others count as
 # near: room for any order and a few words in between.
 NEAR_WORDS = 12
+# Tasks that share the phrases of one term: common words stand in very many.
+TERM_SALTS = 32
 
 
 def test_phrases(items: DataFrame, id_col: str = "item_id", text_col: str = "text", size: int = WINDOW_WORDS) -> DataFrame:
@@ -55,11 +57,13 @@ def build_index(docs: DataFrame, phrases: DataFrame, path: str, id_col: str = "d
 def _rarest_terms(index: DataFrame, phrases: DataFrame, terms: int) -> DataFrame:
     """The ``terms`` rarest places of each phrase: ``phrase, term, offset,
     needed``. Phrases with a term the corpus lacks are left out."""
-    frequency = index.groupBy("term").agg(F.count("*").alias("n"))
+    salts = F.explode(F.sequence(F.lit(0), F.lit(TERM_SALTS - 1)))
+    frequency = index.groupBy("term").agg(F.count("*").alias("n")).withColumn("salt", salts)
     ranked = F.sort_array(F.collect_list(F.struct("n", "offset", "term")))
     return (
         phrases.select("phrase", F.size("terms").alias("size"), F.posexplode("terms").alias("offset", "term"))
-        .join(frequency, "term")
+        .withColumn("salt", F.pmod(F.xxhash64("phrase"), F.lit(TERM_SALTS)).cast("int"))
+        .join(frequency, ["term", "salt"])
         .groupBy("phrase", "size")
         .agg(ranked.alias("ranked"))
         .where(F.size("ranked") == F.col("size"))
