@@ -17,10 +17,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storyhook.llm.stored import stored
+from storyhook.session import run_dir
+
 ALLOW, BLOCK = "allow", "block"
 # Bounds of the prior's strength, in pages: the moment estimate is unstable
 # when members of a level hardly differ or hardly any page is labelled.
 MIN_STRENGTH, MAX_STRENGTH = 1.0, 1000.0
+# Labels below a country code under which its registry sells names (``co.uk``).
+REGISTRY_LABELS = ("ac", "co", "com", "edu", "go", "gov", "ne", "net", "or", "org")
 
 
 @dataclass(frozen=True)
@@ -65,10 +70,25 @@ def match_rules(urls: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
 
 
 def registered_domain(host: Column, shared_suffixes: Sequence[str] = ()) -> Column:
-    """The last two labels of a host, or three where the last two are one of
-    ``shared_suffixes`` (such as ``co.uk``)."""
-    two = F.substring_index(host, ".", -2)
-    return F.when(two.isin(*shared_suffixes), F.substring_index(host, ".", -3)).otherwise(two) if shared_suffixes else two
+    """What was registered to have ``host``: a name with its suffix, or the
+    whole of an IP address. User names, ports and a closing dot don't count.
+
+    A suffix is the last label, or the last two where they are a country code
+    under one of :data:`REGISTRY_LABELS` or among ``shared_suffixes`` (such as
+    ``github.io``, whose names belong to different people)."""
+    name = F.regexp_replace(host, r"^.*@|\.?(:[0-9]*)?$", "")
+    two = F.substring_index(name, ".", -2)
+    is_suffix = two.rlike(rf"^({'|'.join(REGISTRY_LABELS)})\.[a-z]{{2}}$") | two.isin(*shared_suffixes)
+    return F.when(_is_address(name), name).when(is_suffix, F.substring_index(name, ".", -3)).otherwise(two)
+
+
+def _is_address(name: Column) -> Column:
+    return name.rlike(r"^([0-9]+(\.[0-9]+){3}|\[.*\])$")
+
+
+def _suffix(domain: Column) -> Column:
+    """A registered domain without its first label; addresses share one."""
+    return F.when(_is_address(domain), "").otherwise(F.regexp_replace(domain, r"^[^.]*\.", ""))
 
 
 def _strength(level: DataFrame, parent: str) -> float:
@@ -129,13 +149,14 @@ def host_reputation(outcomes: DataFrame, z: float = 1.645, shared_suffixes: Sequ
     share_low, share_high``; a host without labelled pages gets its domain's
     estimate. Without any label at all the share is one half.
     """
-    hosts = (
+    hosts = stored(
         outcomes.groupBy("host")
         .agg(F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).alias("good"))
-        .select("*", F.col("n").alias("seen"), F.col("good").alias("seen_good"), registered_domain(F.col("host"), shared_suffixes).alias("domain"))
+        .select("*", F.col("n").alias("seen"), F.col("good").alias("seen_good"), registered_domain(F.col("host"), shared_suffixes).alias("domain")),
+        run_dir(outcomes.sparkSession, "host-labels"),
     )
     domains, host_strength = _gather(hosts, "domain")
-    domains = domains.withColumn("suffix", F.expr("substr(domain, instr(domain, '.') + 1)"))
+    domains = domains.withColumn("suffix", _suffix(F.col("domain")))
     suffixes, domain_strength = _gather(domains, "suffix")
     everything, suffix_strength = _gather(suffixes.withColumn("web", F.lit("")), "web")
     total = everything.first()
@@ -162,6 +183,7 @@ def judge_urls(
     min_share: float = 0.5,
     id_col: str = "page_id",
     url_col: str = "url",
+    shared_suffixes: Sequence[str] = (),
 ) -> DataFrame:
     """A verdict for every page's URL.
 
@@ -172,7 +194,7 @@ def judge_urls(
     """
     urls = pages.select(id_col, url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
     labelled = urls.join(outcomes.select(id_col, "good"), id_col, "left")
-    reputation = host_reputation(labelled)
+    reputation = host_reputation(labelled, shared_suffixes=shared_suffixes)
     by_host = F.when(F.col("share_high") < min_share, BLOCK).otherwise(ALLOW)
     return (
         match_rules(urls, rules)
