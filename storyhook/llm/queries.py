@@ -58,13 +58,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"))
 
 
-def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents and tokens by source and language, from a new store that all
-    documents are committed to."""
+def token_totals(spark: SparkSession, *batches: DataFrame) -> DataFrame:
+    """Documents and tokens by source and language, from a new store after the
+    ``batches`` of changed documents were committed in turn."""
     store = run_dir(spark, "token-totals")
     tokenizer = token_rollups.Tokenizer("byte_bpe_50k", tokenizer_file("byte_bpe_50k.tiktoken"))
-    docs = read_table(spark, data_dir, "documents").withColumn("deleted", F.lit(False))
-    token_rollups.commit_batch(docs, store, "all-documents", tokenizer)
+    for number, changes in enumerate(batches):
+        token_rollups.commit_batch(changes, store, f"batch-{number}", tokenizer)
     return token_rollups.totals(spark, store)
 
 

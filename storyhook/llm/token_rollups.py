@@ -98,7 +98,8 @@ def commit_batch(changes: DataFrame, store: str, batch: str, tokenizer: Tokenize
         .agg((-F.sum("docs")).alias("docs"), (-F.sum("tokens")).alias("tokens"))
         .where("docs != 0 or tokens != 0")
     )
-    new.unionByName(old).withColumn("attempt", F.lit(attempt)).write.mode("append").parquet(f"{store}/changes")
+    new.unionByName(old).withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy("attempt").parquet(f"{store}/changes")
+    # A folder of its own, so that the batch's sums don't read older changes.
     signed = spark.read.schema(CHANGE_COLUMNS).parquet(f"{store}/changes").where(F.col("attempt") == attempt)
     sums = signed.groupBy(*GROUP, "attempt").agg(F.sum("docs").alias("docs"), F.sum("tokens").alias("tokens"))
     sums.write.mode("append").parquet(f"{store}/totals")
