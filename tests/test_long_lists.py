@@ -24,6 +24,28 @@ def test_posts_on_a_widely_reported_event_are_dealt_to_several_tasks(spark):
     assert tasks > 1
 
 
+def _events(spark, name):
+    """Events whose lists take next to no space in a file."""
+    urls = F.array_repeat(F.lit("https://news.example/a"), 20_000).alias("mention_urls")
+    path = run_dir(spark, name)
+    spark.range(5).select(F.col("id").alias("event_id"), F.lit(20_000).cast("long").alias("n_reports"), urls).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _sent_to_all(df):
+    """What the plan of ``df``, once it has run, sends to every executor."""
+    assert df.count() == len(df.collect())
+    lines = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].splitlines()
+    return [" ".join(lines[n : n + 3]) for n, line in enumerate(lines) if "BroadcastExchange" in line]
+
+
+def test_long_lists_are_not_sent_to_every_executor(spark):
+    matched = spark.range(20).select("id", (F.col("id") % 6).alias("event_id"))
+    found = with_events(matched, _events(spark, "long-lists"))
+    assert not [sent for sent in _sent_to_all(found) if "mention_urls" in sent]
+    assert {(r["id"], len(r["mention_urls"] or [])) for r in found.collect()} == {(n, 20_000 * (n % 6 < 5)) for n in range(20)}
+
+
 def test_long_records_are_not_gathered_by_the_hundred(spark):
     path = run_dir(spark, "long-records")
     # Text that does not compress well, 4 MB a record.
