@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 
 from storyhook.operators.matching import with_events
 from storyhook.session import run_dir
-from storyhook.streaming.sinks import TopicSink
+from storyhook.sources.tables import stream_files
+from storyhook.sources.topics import TOPIC_SCHEMA
+from storyhook.streaming import enrich
+from storyhook.streaming.sinks import TopicSink, read_batches, run_to_end
 
 
 def test_posts_on_a_widely_reported_event_are_dealt_to_several_tasks(spark):
@@ -46,6 +49,31 @@ def test_long_lists_are_not_sent_to_every_executor(spark):
     assert {(r["id"], len(r["mention_urls"] or [])) for r in found.collect()} == {(n, 20_000 * (n % 6 < 5)) for n in range(20)}
 
 
+def test_a_growing_catalog_is_not_sent_to_every_executor(spark):
+    root, day = run_dir(spark, "long-stream"), F.lit("2015-08-04").cast("date")
+    value = '["20150804 10:00:00", ["https://news.example/%s"], "made-up post"]'
+    records = spark.createDataFrame([("posts", 0, n, None, None, value % (n % 6)) for n in range(20)], TOPIC_SCHEMA)
+    records.write.parquet(f"{root}/landing")
+    link = F.concat(F.lit("https://news.example/"), "event_id").alias("url")
+    events = _events(spark, "long-stream-events")
+    index = events.select(link, day.alias("day"), "event_id", day.alias("event_date"))
+    none = [F.lit(None).alias(c) for c in enrich.PAYLOAD_COLUMNS if c not in (*events.columns, "source_names")]
+    payload = events.select("*", *none, F.array(F.lit("news.example")).alias("source_names"))
+    written = []
+
+    class Sink(TopicSink):
+        def write(self, df, batch_id):
+            written.extend(_sent_to_all(df))
+            super().write(df, batch_id)
+
+    stream = stream_files(spark, f"{root}/landing", TOPIC_SCHEMA)
+    run_to_end(enrich.start_enrich(stream, lambda: (index, payload), Sink(f"{root}/out"), f"{root}/checkpoint", refresh=True))
+    assert written and not [sent for sent in written if "event_fields" in sent]
+    found = read_batches(spark, f"{root}/out").select("offset", "event_id", F.length("value").alias("n")).collect()
+    assert {(r["offset"], r["event_id"]) for r in found} == {(n, n % 6) for n in range(20) if n % 6 < 5}
+    assert min(r["n"] for r in found) > 20_000 * len("https://news.example/a")
+
+
 def test_long_records_are_not_gathered_by_the_hundred(spark):
     path = run_dir(spark, "long-records")
     # Text that does not compress well, 4 MB a record.
